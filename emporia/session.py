@@ -56,9 +56,14 @@ def lakehouse_root(spark: SparkSession) -> str:
     """Root folder of the bronze, silver and gold tables.
 
     ``emporia.lakehouse.root`` wins; otherwise the tables live in a
-    ``lakehouse`` folder under the checkpoint root.
+    ``lakehouse`` folder under the checkpoint root, and without one in the
+    session's warehouse folder (``spark.sql.warehouse.dir``), which a cluster
+    points at shared storage.
     """
     root = spark.conf.get(LAKEHOUSE_ROOT_KEY, None)
     if root:
         return root.rstrip("/")
-    return checkpoint_root(spark) + "/lakehouse"
+    try:
+        return checkpoint_root(spark) + "/lakehouse"
+    except RuntimeError:
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/emporia-lakehouse"
