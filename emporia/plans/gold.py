@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from emporia.functions import clean_place, clean_state, date_key, money, safe_ratio, year_month
 from emporia.operators.dedupe import keep_greatest
 from emporia.operators.ranking import lower_median, mode_of
-from emporia.plans.clickstream import fact_customer_activity, parse_clickstream, silver_clickstream
+from emporia.plans import sqltext as sq
+from emporia.plans.clickstream import (
+    SILVER_CLICKSTREAM_CTE,
+    fact_customer_activity,
+    parse_clickstream,
+    silver_clickstream,
+)
 from emporia.plans.silver import (
     CLOSED_STATUSES,
     line_amounts,
@@ -497,3 +503,169 @@ def run_validate_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     mart = mart_customer_360(s["shoppers"], s["shop_orders"], s["order_lines"], activity)
     checks = validate_mart(mart, fact, activity, dims, s["shoppers"], s["shop_orders"])
     return assert_valid(checks)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables stating each gold table; the tests
+# compare the jobs with them.
+
+DIM_DATE_SQL = f"""
+WITH t AS (
+  SELECT CAST(unnest([order_purchase_timestamp, order_approved_at, order_delivered_carrier_date,
+                      order_delivered_customer_date, order_estimated_delivery_date]) AS TIMESTAMP) AS t
+  FROM shop_orders
+  UNION ALL SELECT {sq.EVENT_TIME} FROM clickstream),
+span AS (SELECT make_date(year(min(t)), 1, 1) AS lo, make_date(year(max(t)), 12, 31) AS hi FROM t WHERE t IS NOT NULL),
+d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS calendar_date FROM span)
+SELECT {sq.date_key('calendar_date')} AS date_key, calendar_date, year(calendar_date) AS year,
+       quarter(calendar_date) AS quarter, month(calendar_date) AS month, day(calendar_date) AS day_of_month,
+       isodow(calendar_date) AS iso_weekday, isodow(calendar_date) >= 6 AS is_weekend,
+       monthname(calendar_date) AS month_name, strftime(calendar_date, '%Y-%m') AS year_month
+FROM d
+UNION ALL SELECT -1, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+"""
+
+DIM_GEOGRAPHY_SQL = f"""
+WITH g AS (SELECT DISTINCT * FROM geo_points),
+pts AS (
+  SELECT geolocation_zip_code_prefix AS zip_prefix, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng,
+         count(*) AS point_count
+  FROM (SELECT DISTINCT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng FROM g
+        WHERE geolocation_lat BETWEEN -35 AND 5 AND geolocation_lng BETWEEN -75 AND -30)
+  GROUP BY 1),
+named AS (
+  SELECT geolocation_zip_code_prefix AS zip_prefix, {sq.clean_place('geolocation_city')} AS city,
+         {sq.clean_state('geolocation_state')} AS state FROM g),
+cm AS (SELECT zip_prefix, city FROM (SELECT zip_prefix, city, count(*) AS n FROM named WHERE city IS NOT NULL
+                                     GROUP BY 1, 2)
+       QUALIFY row_number() OVER (PARTITION BY zip_prefix ORDER BY n DESC, city) = 1),
+sm AS (SELECT zip_prefix, state FROM (SELECT zip_prefix, state, count(*) AS n FROM named WHERE state IS NOT NULL
+                                      GROUP BY 1, 2)
+       QUALIFY row_number() OVER (PARTITION BY zip_prefix ORDER BY n DESC, state) = 1),
+pre AS (SELECT DISTINCT zip_prefix FROM named)
+SELECT TRY_CAST(zip_prefix AS BIGINT) AS geography_key, zip_prefix, cm.city, sm.state, lat, lng,
+       coalesce(point_count, 0) AS point_count
+FROM pre LEFT JOIN cm USING (zip_prefix) LEFT JOIN sm USING (zip_prefix) LEFT JOIN pts USING (zip_prefix)
+UNION ALL SELECT -1, NULL, NULL, NULL, NULL, NULL, 0
+"""
+
+DIM_CUSTOMER_SQL = f"""
+WITH {sq.ORDERS}, {sq.CUSTOMERS}, {sq.DIM_CUSTOMER_BODY}
+SELECT * FROM dimc
+UNION ALL SELECT '-1', NULL, NULL, NULL, -1, 0
+"""
+
+DIM_PRODUCT_SQL = f"""
+WITH {sq.PRODUCTS}, {sq.LINES},
+med AS (
+  SELECT product_id, price_dec AS list_price
+  FROM (SELECT product_id, price_dec, row_number() OVER (PARTITION BY product_id ORDER BY price_dec) AS rn,
+               count(*) OVER (PARTITION BY product_id) AS n FROM l)
+  WHERE rn = (n + 1) // 2),
+sold AS (SELECT product_id, count(*) AS times_sold FROM l GROUP BY 1)
+SELECT p.product_id AS product_key, category, category_local, weight_g, volume_cm3, list_price,
+       coalesce(times_sold, 0) AS times_sold
+FROM p LEFT JOIN med USING (product_id) LEFT JOIN sold USING (product_id)
+UNION ALL SELECT '-1', NULL, NULL, NULL, NULL, NULL, 0
+"""
+
+DIM_SELLER_SQL = f"""
+SELECT seller_id AS seller_key, seller_zip_code_prefix AS zip_prefix, {sq.clean_place('seller_city')} AS city,
+       {sq.clean_state('seller_state')} AS state,
+       CASE WHEN seller_zip_code_prefix IN (SELECT geolocation_zip_code_prefix FROM geo_points)
+            THEN coalesce(TRY_CAST(seller_zip_code_prefix AS BIGINT), -1) ELSE -1 END AS geography_key
+FROM merchants
+QUALIFY row_number() OVER (PARTITION BY seller_id ORDER BY seller_zip_code_prefix DESC NULLS LAST,
+    seller_city DESC NULLS LAST, seller_state DESC NULLS LAST) = 1
+UNION ALL SELECT '-1', NULL, NULL, NULL, -1
+"""
+
+DIM_PROMOTION_SQL = """
+WITH lv AS (SELECT CAST(round(l_discount * 100) AS INTEGER) AS pct FROM lineitem)
+SELECT pct AS promotion_key, pct AS discount_pct, pct > 0 AS is_promotion,
+       CASE WHEN pct = 0 THEN 'none' ELSE CAST(pct AS VARCHAR) || '% off' END AS label, count(*) AS line_count
+FROM lv WHERE pct IS NOT NULL GROUP BY pct
+UNION ALL SELECT -1, NULL, false, 'unknown', count(*) FILTER (WHERE pct IS NULL) FROM lv
+"""
+
+DIM_SHIPPING_METHOD_SQL = """
+WITH m AS (
+  SELECT CASE WHEN strpos(o_orderpriority, '-') > 0
+              THEN TRY_CAST(split_part(o_orderpriority, '-', 1) AS INTEGER) END AS k,
+         trim(substr(o_orderpriority, strpos(o_orderpriority, '-') + 1)) AS s
+  FROM orders)
+SELECT k AS shipping_key, min(s) AS service_level, count(*) AS order_count FROM m WHERE k IS NOT NULL GROUP BY k
+UNION ALL SELECT -1, 'UNKNOWN', count(*) FILTER (WHERE k IS NULL) FROM m
+"""
+
+FACT_ORDER_LINE_SQL = f"""
+WITH {sq.ORDERS}, {sq.CUSTOMERS}, {sq.LINES}, {sq.DIM_CUSTOMER_BODY},
+items AS (
+  SELECT l.*, o.order_id IS NOT NULL AS known, o.order_purchase_timestamp AS purchased_at, o.customer_id,
+         lower(trim(o.order_status)) AS status
+  FROM l LEFT JOIN o USING (order_id))
+SELECT i.order_id, i.order_item_id,
+       coalesce({sq.date_key('CAST(i.purchased_at AS DATE)')}, -1) AS date_key,
+       coalesce(c.customer_unique_id, '-1') AS customer_key,
+       CASE WHEN i.product_id IN (SELECT product_id FROM catalog_products) THEN i.product_id ELSE '-1' END
+         AS product_key,
+       CASE WHEN i.seller_id IN (SELECT seller_id FROM merchants) THEN i.seller_id ELSE '-1' END AS seller_key,
+       coalesce(dimc.geography_key, -1) AS customer_geography_key, 1 AS quantity, i.price_dec AS price,
+       i.freight_dec AS freight, i.line_total, i.status AS order_status,
+       known AND NOT (shipping_limit_date < purchased_at) IS TRUE AND price_dec > 0 AND freight_dec <> 0
+         AS is_valid
+FROM items i LEFT JOIN c USING (customer_id) LEFT JOIN dimc ON dimc.customer_key = c.customer_unique_id
+"""
+
+FACT_RETURN_SQL = f"""
+SELECT DISTINCT trim(invoice) AS invoice, upper(trim(stock_code)) AS stock_code,
+       CAST(abs(quantity) AS BIGINT) AS quantity_returned, {sq.money('price')} AS unit_price,
+       CAST(abs(quantity) * {sq.money('price')} AS DECIMAL(18,2)) AS refund, invoice_date AS returned_at,
+       {sq.date_key('invoice_date')} AS date_key, CAST(customer_id AS BIGINT) AS customer_id, country
+FROM (SELECT DISTINCT * FROM retail_lines)
+WHERE upper(left(trim(invoice), 1)) = 'C'
+"""
+
+MART_CUSTOMER_360_SQL = SILVER_CLICKSTREAM_CTE + f"""
+, act AS (SELECT user_id, CAST(event_time AS DATE) AS d, count(*) AS events,
+                 count(DISTINCT session_key) AS sessions FROM silver GROUP BY 1, 2),
+web AS (SELECT user_id AS customer_key, sum(events) AS events, count(*) AS active_days,
+               sum(sessions) AS sessions FROM act GROUP BY 1),
+{sq.ORDERS}, {sq.CUSTOMERS}, {sq.LINES},
+rev AS (SELECT order_id, sum(line_total) AS rev FROM l GROUP BY 1),
+po AS (
+  SELECT o.order_id, c.customer_unique_id, o.order_purchase_timestamp AS ts,
+         (order_status IS NULL OR {sq.KEPT}) AS kept, rev
+  FROM o JOIN c USING (customer_id) LEFT JOIN rev USING (order_id)),
+pp AS (
+  SELECT customer_unique_id AS customer_key, count(*) AS orders, count_if(kept) AS kept_orders,
+         sum(CASE WHEN kept THEN rev END) AS revenue, min(ts) AS first_order_at, max(ts) AS last_order_at
+  FROM po GROUP BY 1),
+people AS (SELECT DISTINCT customer_unique_id AS customer_key FROM shoppers)
+SELECT customer_key, coalesce(orders, 0) AS orders, coalesce(kept_orders, 0) AS kept_orders,
+       CAST(coalesce(revenue, 0) AS DECIMAL(18,2)) AS revenue,
+       CASE WHEN coalesce(kept_orders, 0) > 0
+            THEN ((CAST(coalesce(revenue, 0) * 100 AS HUGEINT) * 2 + kept_orders) // (2 * kept_orders)) / 100.0
+       END AS avg_order_value,
+       first_order_at, last_order_at, date_diff('day', CAST(last_order_at AS DATE), DATE '2025-01-01') AS recency_days,
+       CASE WHEN coalesce(orders, 0) = 0 THEN NULL ELSE (orders - kept_orders) / orders END AS cancel_rate,
+       coalesce(events, 0) AS events, coalesce(active_days, 0) AS active_days, coalesce(sessions, 0) AS sessions
+FROM people LEFT JOIN pp USING (customer_key) LEFT JOIN web USING (customer_key)
+"""
+
+CUSTOMER_ADDRESS_HISTORY_SQL = f"""
+WITH {sq.ORDERS}, {sq.CUSTOMERS},
+obs AS (
+  SELECT c.customer_unique_id AS ck, o.order_purchase_timestamp AS ts, o.customer_id,
+         c.customer_zip_code_prefix AS zip, {sq.clean_place('c.customer_city')} AS city,
+         {sq.clean_state('c.customer_state')} AS state
+  FROM o JOIN c USING (customer_id)),
+ch AS (
+  SELECT *, lag(zip) OVER w AS pz, lag(city) OVER w AS pc, lag(state) OVER w AS ps, row_number() OVER w AS rn
+  FROM obs WINDOW w AS (PARTITION BY ck ORDER BY ts, customer_id)),
+st AS (SELECT * FROM ch WHERE rn = 1 OR zip IS DISTINCT FROM pz OR city IS DISTINCT FROM pc
+                           OR state IS DISTINCT FROM ps)
+SELECT ck AS customer_key, CAST(row_number() OVER w2 AS INTEGER) AS version, zip AS zip_prefix, city, state,
+       ts AS valid_from, lead(ts) OVER w2 AS valid_to, lead(ts) OVER w2 IS NULL AS is_current
+FROM st WINDOW w2 AS (PARTITION BY ck ORDER BY ts, customer_id)
+"""

@@ -23,6 +23,7 @@ from emporia.functions import (
     review_text,
 )
 from emporia.operators.dedupe import keep_greatest
+from emporia.plans import sqltext as sq
 from emporia.session import use_utc
 from emporia.sources.tables import Lakehouse, read_source
 
@@ -262,3 +263,113 @@ def build_silver(spark: SparkSession, source_dir: str, lake: Lakehouse | None =
     return (report.join(q, "table_name", "left")
             .select("table_name", "rows_written", "rows_flagged",
                     F.coalesce("q", F.lit(0)).cast("long").alias("rows_quarantined")))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables stating each silver table; the tests
+# compare the jobs with them.
+
+_STATUSES_SQL = ", ".join(f"'{s}'" for s in ORDER_STATUSES)
+
+SILVER_ORDERS_SQL = f"""
+WITH {sq.ORDERS}, {sq.LINES},
+t AS (SELECT order_id, count(*) AS item_count, sum(line_total) AS order_total FROM l GROUP BY 1),
+base AS (
+  SELECT o.order_id, customer_id, lower(trim(order_status)) AS status, order_purchase_timestamp AS purchased_at,
+         CAST(order_purchase_timestamp AS DATE) AS purchase_date, order_approved_at AS approved_at,
+         order_delivered_carrier_date AS carrier_at, order_delivered_customer_date AS delivered_at,
+         order_estimated_delivery_date AS estimated_delivery_at, coalesce(item_count, 0) AS item_count,
+         CAST(coalesce(order_total, 0) AS DECIMAL(18,2)) AS order_total
+  FROM o LEFT JOIN t USING (order_id)),
+flagged AS (
+  SELECT *, {sq.flags(("unknown_status", f"status NOT IN ({_STATUSES_SQL})"),
+                      ("missing_purchase_time", "purchased_at IS NULL"),
+                      ("carrier_before_approval", "carrier_at < approved_at"),
+                      ("delivered_without_date", "status = 'delivered' AND delivered_at IS NULL"),
+                      ("no_items", "item_count = 0"))} AS dq_flags
+  FROM base)
+SELECT *, len(dq_flags) = 0 AS is_valid FROM flagged
+"""
+
+SILVER_ORDER_ITEMS_SQL = f"""
+WITH {sq.ORDERS}, {sq.LINES},
+base AS (
+  SELECT l.order_id, order_item_id, product_id, seller_id, shipping_limit_date AS shipping_limit_at,
+         price_dec AS price, freight_dec AS freight, line_total, o.order_purchase_timestamp AS purchased_at,
+         o.order_id IS NOT NULL AS known
+  FROM l LEFT JOIN o USING (order_id)),
+flagged AS (
+  SELECT * EXCLUDE (known), {sq.flags(("orphan_order", "NOT known"),
+                                      ("limit_before_purchase", "shipping_limit_at < purchased_at"),
+                                      ("non_positive_price", "price <= 0"),
+                                      ("zero_freight", "freight = 0"))} AS dq_flags
+  FROM base)
+SELECT *, len(dq_flags) = 0 AS is_valid FROM flagged
+"""
+
+SILVER_CUSTOMERS_SQL = f"""
+WITH {sq.CUSTOMERS},
+base AS (
+  SELECT customer_id, customer_unique_id, customer_zip_code_prefix AS zip_prefix,
+         {sq.clean_place('customer_city')} AS city, {sq.clean_state('customer_state')} AS state
+  FROM c),
+flagged AS (
+  SELECT *, {sq.flags(("bad_zip", "zip_prefix IS NULL OR NOT regexp_matches(zip_prefix, '^[0-9]{5}$')"),
+                      ("missing_city", "city IS NULL OR city = ''"))} AS dq_flags
+  FROM base)
+SELECT *, len(dq_flags) = 0 AS is_valid FROM flagged
+"""
+
+SILVER_PRODUCTS_SQL = f"""
+WITH {sq.PRODUCTS},
+flagged AS (
+  SELECT product_id, category_local, category, weight_g, volume_cm3, photos_qty,
+         {sq.flags(("missing_category", "category_local IS NULL OR category_local = ''"),
+                   ("missing_dimensions", "weight_g IS NULL OR product_length_cm IS NULL "
+                                          "OR product_height_cm IS NULL OR product_width_cm IS NULL"),
+                   ("zero_weight", "weight_g = 0"))} AS dq_flags
+  FROM p)
+SELECT *, len(dq_flags) = 0 AS is_valid FROM flagged
+"""
+
+SILVER_SELLERS_SQL = f"""
+WITH s AS (
+  SELECT seller_id, seller_zip_code_prefix AS zip_prefix, {sq.clean_place('seller_city')} AS city,
+         {sq.clean_state('seller_state')} AS state
+  FROM merchants
+  QUALIFY row_number() OVER (PARTITION BY seller_id ORDER BY seller_zip_code_prefix DESC NULLS LAST,
+    seller_city DESC NULLS LAST, seller_state DESC NULLS LAST) = 1),
+flagged AS (
+  SELECT *, {sq.flags(
+      ("unknown_location",
+       "zip_prefix NOT IN (SELECT geolocation_zip_code_prefix FROM geo_points "
+       "WHERE geolocation_zip_code_prefix IS NOT NULL) OR zip_prefix IS NULL"),
+      ("invalid_city", "city IS NULL OR city = '' OR regexp_matches(city, '[0-9@]') OR city = '-'"),
+      ("bad_zip", "zip_prefix IS NULL OR NOT regexp_matches(zip_prefix, '^[0-9]{5}$')"))} AS dq_flags
+  FROM s)
+SELECT *, len(dq_flags) = 0 AS is_valid FROM flagged
+"""
+
+SILVER_REVIEWS_SQL = f"""
+WITH m AS (
+  SELECT 'marketplace' AS source, review_id || ':' || order_id AS review_key, order_id AS item_id,
+         CAST(review_score AS INTEGER) AS rating, {sq.review_text('review_comment_title')} AS title,
+         {sq.review_text('review_comment_message')} AS body, review_creation_date AS created_at
+  FROM order_reviews
+  QUALIFY row_number() OVER (PARTITION BY review_id, order_id ORDER BY review_score DESC NULLS LAST,
+    review_comment_title DESC NULLS LAST, review_comment_message DESC NULLS LAST,
+    review_creation_date DESC NULLS LAST, review_answer_timestamp DESC NULLS LAST) = 1),
+p AS (
+  SELECT 'product' AS source, review_key, asin AS item_id, CAST(trunc(rating) AS INTEGER) AS rating,
+         {sq.review_text('title')} AS title, {sq.review_text('text')} AS body,
+         make_timestamp("timestamp" * 1000) AS created_at
+  FROM (SELECT *, user_id || ':' || asin || ':' || CAST("timestamp" AS VARCHAR) AS review_key FROM product_reviews)
+  QUALIFY row_number() OVER (PARTITION BY review_key ORDER BY helpful_vote DESC NULLS LAST,
+    text DESC NULLS LAST, title DESC NULLS LAST, rating DESC NULLS LAST, asin DESC NULLS LAST) = 1),
+u AS (SELECT * FROM m UNION ALL SELECT * FROM p),
+flagged AS (
+  SELECT *, {sq.flags(("empty_text", "body IS NULL"),
+                      ("rating_out_of_range", "rating NOT BETWEEN 1 AND 5"))} AS dq_flags
+  FROM u)
+SELECT *, len(dq_flags) = 0 AS is_valid FROM flagged
+"""
