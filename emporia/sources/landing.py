@@ -51,6 +51,7 @@ def profile_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     paths = [r.path for r in listing.select("path").collect()]
     if not paths:
         raise FileNotFoundError(f"no CSV file under {folder}")
+    # The header of each file is skipped by the reader, so these are data records.
     records = (scan_csv(spark, paths, schema="c0 string").select(F.col("_metadata.file_path").alias("fp"))
                .groupBy("fp").agg(F.count(F.lit(1)).alias("records")))
     lines = spark.read.text(paths).select(
@@ -60,9 +61,9 @@ def profile_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     outside_quotes = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
     width = F.size(F.split(F.col("header"), outside_quotes)).cast("int")
     stem = F.regexp_replace(F.substring_index(F.col("fp"), "/", -1), r"\.[^.]*$", "")
-    return (records.join(header, "fp", "left")
+    return (header.join(records, "fp", "left")
             .select(F.col("fp").alias("path"), stem.alias("table_name"),
-                    F.greatest(F.col("records") - 1, F.lit(0)).cast("long").alias("row_count"),
+                    F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("row_count"),
                     width.alias("column_count")))
 
 
@@ -164,3 +165,12 @@ def head_jsonl(spark: SparkSession, path: str, max_records: int | None = 100_000
     if output_path is not None and not out.isEmpty():
         out.orderBy("line_number").select("line").write.mode("overwrite").text(output_path)
     return out
+
+
+def run_normalize_text_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The retail lines ready for text export: string nulls as ''."""
+    from emporia.session import use_utc
+    from emporia.sources.tables import read_source
+
+    use_utc(spark)
+    return normalize_text_nulls(read_source(spark, source_dir, "retail_lines"))
