@@ -53,8 +53,16 @@ def clean_events(raw: DataFrame) -> DataFrame:
 
 
 def silver_clickstream(raw: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Deduplicated events with sessions: a gap over ``gap_seconds`` starts a new one."""
-    events = sessionize(clean_events(raw), gap_seconds=gap_seconds)
+    """Deduplicated events with sessions: a gap over ``gap_seconds`` starts a new one.
+
+    Rows equal in ``event_id`` are copies (same user and time), so they meet in
+    the same (user, hour) slice of the sessionizer and collapse there: the
+    events are shuffled once for both deduplication and sessions.
+    """
+    parsed = (parse_clickstream(raw).filter(F.col("event_time").isNotNull())
+              .select("event_id", "user_id", normalize_event_type(F.col("event_type")).alias("event_type"),
+                      "product_id", "event_time", "device", "referrer"))
+    events = sessionize(parsed, gap_seconds=gap_seconds, dedupe_key="event_id")
     return (events.withColumn("session_key", F.concat_ws("-", "user_id", F.col("session_number").cast("string")))
             .select(*SILVER_COLUMNS))
 
