@@ -68,3 +68,17 @@ class Lakehouse:
         """Write, then return the stored table: later steps read files, not lineage."""
         self.write(df, layer, name, mode)
         return self.read(layer, name)
+
+
+def write_jsonl(df: DataFrame, path: str, mode: str = "overwrite", max_records_per_file: int | None = None) -> str:
+    """Write JSON Lines (null fields omitted); the first batch overwrites, later ones append."""
+    writer = df.write.mode(mode)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    writer.json(path)
+    return path
+
+
+def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """A few rows to look at; ordered when ``order_by`` is given, otherwise any ``n`` rows."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
