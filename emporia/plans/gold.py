@@ -442,13 +442,12 @@ GOLD_TABLES = ("dim_date", "dim_geography", "dim_customer", "dim_product", "dim_
                "mart_customer_360")
 
 
-def build_gold(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None,
-               as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Build dimensions, facts and mart in dependency order, then validate.
+def write_gold_tables(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None,
+                      as_of: dt.date = DEFAULT_AS_OF) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Write every gold table in dependency order; returns (stored tables, source tables).
 
-    Each table is written and read back before later steps use it, so the
-    facts join stored dimensions rather than recomputing them.  Fails after
-    writing when validation finds violations.
+    Each table is written and read back before later steps use it, so facts
+    join stored dimensions and the mart reads the stored activity fact.
     """
     lake = lake or Lakehouse(spark)
     s = {n: _src(spark, source_dir, n) for n in (
@@ -475,9 +474,22 @@ def build_gold(spark: SparkSession, source_dir: str, lake: Lakehouse | None = No
                                       "fact_customer_activity")
     t["mart_customer_360"] = put(mart_customer_360(s["shoppers"], s["shop_orders"], s["order_lines"],
                                                    t["fact_customer_activity"], as_of), "mart_customer_360")
-    checks = validate_mart(t["mart_customer_360"], t["fact_order_line"], t["fact_customer_activity"], t,
-                           s["shoppers"], s["shop_orders"])
-    assert_valid(checks)
+    return t, s
+
+
+def _checks_of(t: dict[str, DataFrame], s: dict[str, DataFrame]) -> DataFrame:
+    return validate_mart(t["mart_customer_360"], t["fact_order_line"], t["fact_customer_activity"], t,
+                         s["shoppers"], s["shop_orders"])
+
+
+def build_gold(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None,
+               as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Build dimensions, facts and mart in dependency order, then validate; rows per gold table.
+
+    Fails after writing when validation finds violations.
+    """
+    t, s = write_gold_tables(spark, source_dir, lake, as_of)
+    assert_valid(_checks_of(t, s))
     counts = [t[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
               for n in GOLD_TABLES]
     out = counts[0]
@@ -486,23 +498,10 @@ def build_gold(spark: SparkSession, source_dir: str, lake: Lakehouse | None = No
     return out
 
 
-def run_validate_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the gold tables in plan form, check them, and fail on any violation."""
-    s = {n: _src(spark, source_dir, n) for n in (
-        "shop_orders", "order_lines", "shoppers", "catalog_products", "category_names", "merchants",
-        "geo_points", "clickstream")}
-    activity = fact_customer_activity(silver_clickstream(s["clickstream"]))
-    dims = {
-        "dim_date": dim_date(s["shop_orders"], s["clickstream"]),
-        "dim_customer": dim_customer(s["shoppers"], s["shop_orders"], s["geo_points"]),
-        "dim_product": dim_product(s["catalog_products"], s["category_names"], s["order_lines"]),
-        "dim_seller": dim_seller(s["merchants"], s["geo_points"]),
-    }
-    fact = fact_order_line(s["order_lines"], s["shop_orders"], s["shoppers"], s["catalog_products"],
-                           s["merchants"], s["geo_points"])
-    mart = mart_customer_360(s["shoppers"], s["shop_orders"], s["order_lines"], activity)
-    checks = validate_mart(mart, fact, activity, dims, s["shoppers"], s["shop_orders"])
-    return assert_valid(checks)
+def run_validate_mart(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Check the gold tables built from the source tables; fail on any violation."""
+    t, s = write_gold_tables(spark, source_dir, lake)
+    return assert_valid(_checks_of(t, s))
 
 
 # --------------------------------------------------------------------------- reference SQL
