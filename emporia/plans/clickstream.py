@@ -253,11 +253,18 @@ def time_to_first_purchase(silver: DataFrame) -> DataFrame:
                     F.coalesce("sessions_before", zero).alias("sessions_before")))
 
 
-def approx_daily_users(silver: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimates (mergeable sketches, independent of order and repeats)."""
+def approx_daily_users(silver: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Distinct users and products per day from HLL sketches (Apache DataSketches).
+
+    Sketches merge map-side and ignore order and repeats.  Small sets stay in
+    the sketch's exact list mode; large ones have a relative standard error of
+    about 1.04 / sqrt(2^k), 0.8% at k = 14, far inside a 6% bound.
+    """
+    def estimate(col: str) -> F.Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("long")
+
     return (silver.groupBy(F.to_date("event_time").alias("activity_date"))
-            .agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"),
-                 F.approx_count_distinct("product_id", rsd).alias("approx_products"),
+            .agg(estimate("user_id").alias("approx_users"), estimate("product_id").alias("approx_products"),
                  F.count(F.lit(1)).alias("events")))
 
 
