@@ -51,3 +51,18 @@ def dense_ids(values: DataFrame, column: str, out: str) -> DataFrame:
     """Map each distinct value of ``column`` to a dense integer id 0..n-1 (ordered by value)."""
     distinct = values.select(column).filter(F.col(column).isNotNull()).distinct()
     return global_position(distinct, [column], out).withColumn(out, F.col(out).cast("int"))
+
+
+def number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], out: str) -> DataFrame:
+    """1-based row number inside each group by ``order`` (a total order), without a per-group window.
+
+    Rows get positions in the global (group, order) sort; a group's numbers are
+    its positions minus its first position.  A group holding a third of all
+    rows is sorted by many tasks.
+    """
+    group = list(group)
+    positioned = global_position(df, [*group, *order], "__gpos")
+    firsts = positioned.groupBy(*group).agg(F.min("__gpos").alias("__first"))
+    return (positioned.join(firsts, group)
+            .withColumn(out, (F.col("__gpos") - F.col("__first") + 1).cast("int"))
+            .drop("__gpos", "__first"))

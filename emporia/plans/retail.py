@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporia.functions import blank_to_null, collapse_spaces, money, safe_ratio, year_month
+from emporia.operators.indexing import number_within
 from emporia.operators.ranking import mode_of
 from emporia.plans import sqltext as sq
 from emporia.session import use_utc
@@ -39,10 +40,12 @@ def retail_unify_sheets(retail_lines: DataFrame) -> DataFrame:
         # raw values break the remaining ties, so line numbers never depend on row order
         F.col("description").alias("__d"), F.col("price").alias("__p"), F.col("stock_code").alias("__s"),
         F.col("invoice").alias("__i"), F.col("country").alias("__c"))
-    w = Window.partitionBy("invoice").orderBy("stock_code", "quantity", "unit_price", "description", "invoiced_at",
-                                              "customer_id", "country", "__d", "__p", "__s", "__i", "__c")
-    return typed.select(
-        "invoice", F.row_number().over(w).cast("int").alias("line_no"), invoice_kind(F.col("invoice")).alias("kind"),
+    order = [F.col(c).asc_nulls_first() for c in ("stock_code", "quantity", "unit_price", "description",
+                                                   "invoiced_at", "customer_id", "country", "__d", "__p", "__s",
+                                                   "__i", "__c")]
+    numbered = number_within(typed, ["invoice"], order, "line_no")
+    return numbered.select(
+        "invoice", "line_no", invoice_kind(F.col("invoice")).alias("kind"),
         "stock_code", "description", "quantity", "unit_price", "line_amount", "invoiced_at", "customer_id", "country")
 
 
