@@ -477,7 +477,7 @@ def write_gold_tables(spark: SparkSession, source_dir: str, lake: Lakehouse | No
     return t, s
 
 
-def _checks_of(t: dict[str, DataFrame], s: dict[str, DataFrame]) -> DataFrame:
+def _validation_checks(t: dict[str, DataFrame], s: dict[str, DataFrame]) -> DataFrame:
     return validate_mart(t["mart_customer_360"], t["fact_order_line"], t["fact_customer_activity"], t,
                          s["shoppers"], s["shop_orders"])
 
@@ -489,7 +489,7 @@ def build_gold(spark: SparkSession, source_dir: str, lake: Lakehouse | None = No
     Fails after writing when validation finds violations.
     """
     t, s = write_gold_tables(spark, source_dir, lake, as_of)
-    assert_valid(_checks_of(t, s))
+    assert_valid(_validation_checks(t, s))
     counts = [t[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
               for n in GOLD_TABLES]
     out = counts[0]
@@ -501,7 +501,7 @@ def build_gold(spark: SparkSession, source_dir: str, lake: Lakehouse | None = No
 def run_validate_mart(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Check the gold tables built from the source tables; fail on any violation."""
     t, s = write_gold_tables(spark, source_dir, lake)
-    return assert_valid(_checks_of(t, s))
+    return assert_valid(_validation_checks(t, s))
 
 
 # --------------------------------------------------------------------------- reference SQL
