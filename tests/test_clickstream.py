@@ -31,7 +31,7 @@ def test_matches_reference_sql(spark, sf_mid, job, sql):
     assert_same(job(spark, sf_mid), sql, sf_mid)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:3], ids=[c[0].__name__ for c in CASES[:3]])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
 
@@ -75,3 +75,25 @@ def test_unparseable_times_are_quarantined(spark):
     raw = _events(spark, rows)
     assert cs.clickstream_quarantine(raw).count() == 6
     assert [r.event_id for r in cs.silver_clickstream(raw).collect()] == ["ok"]
+
+
+@pytest.mark.parametrize("bucket_seconds", [60, 3600])
+def test_slicing_does_not_change_sessions(spark, bucket_seconds):
+    from emporia.operators.sessionize import sessionize
+    from emporia.sources.generator import generate_clickstream
+
+    # Generated traffic plus one made-up dominant user: events minutes apart, a pause every tenth event.
+    gen = generate_clickstream(spark, num_events=6000, batch_size=2000, num_sessions=150, num_users=40, seed=5)
+    hot = (spark.range(3000).select(
+        F.concat(F.lit("hot-"), F.col("id").cast("string")).alias("event_id"), F.lit("s").alias("session_id"),
+        F.lit("hot_user").alias("user_id"), F.lit("page_view").alias("event_type"), F.lit("p").alias("product_id"),
+        F.date_format(F.timestamp_seconds(F.lit(1704067200) + F.col("id") * 420 + (F.col("id") % 7) * 300
+                                                + F.floor(F.col("id") / 10) * 2400),
+                      "yyyy-MM-dd'T'HH:mm:ss").alias("timestamp"),
+        F.lit("desktop").alias("device"), F.lit(None).cast("string").alias("referrer")))
+    raw = gen.unionByName(hot)
+    events = cs.clean_events(raw)
+    single = sessionize(events, bucket_seconds=10 ** 9).select("event_id", "session_number", "session_start")
+    sliced = sessionize(events, bucket_seconds=bucket_seconds).select("event_id", "session_number", "session_start")
+    assert single.exceptAll(sliced).count() == 0 and sliced.exceptAll(single).count() == 0
+    assert single.filter("event_id like 'hot-%'").select("session_number").distinct().count() > 1
