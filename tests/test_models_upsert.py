@@ -52,3 +52,22 @@ def test_orders_merge_restores_table_and_is_idempotent(spark, sf_mid):
     again = upsert.apply_batch(lake, batch)
     assert again.filter(F.col("merge_action") != "unchanged").count() == 0
     assert again.drop("merge_action").exceptAll(orders).count() == 0
+
+
+def test_address_history_merge_equals_full_build(spark, sf_mid):
+    from emporia.plans import gold
+
+    shoppers = read_source(spark, sf_mid, "shoppers")
+    orders = read_source(spark, sf_mid, "shop_orders")
+    cut = F.lit("2023-06-01").cast("timestamp")
+    early = orders.filter(F.col("order_purchase_timestamp") < cut)
+    late = orders.filter(F.col("order_purchase_timestamp") >= cut)
+    history = gold.customer_address_history(shoppers, early)
+    merged = gold.merge_address_history(history, shoppers, late)
+    full = gold.customer_address_history(shoppers, orders)
+    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+    again = gold.merge_address_history(merged, shoppers, late)
+    assert again.exceptAll(full).count() == 0 and full.exceptAll(again).count() == 0
+    closed = history.filter("is_current").join(merged.filter("NOT is_current"),
+                                               ["customer_key", "version", "valid_from"])
+    assert closed.count() > 0
