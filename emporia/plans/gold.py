@@ -668,3 +668,19 @@ SELECT ck AS customer_key, CAST(row_number() OVER w2 AS INTEGER) AS version, zip
        ts AS valid_from, lead(ts) OVER w2 AS valid_to, lead(ts) OVER w2 IS NULL AS is_current
 FROM st WINDOW w2 AS (PARTITION BY ck ORDER BY ts, customer_id)
 """
+
+
+def _build_gold_sql() -> str:
+    from emporia.plans.clickstream import FACT_CUSTOMER_ACTIVITY_SQL
+
+    parts = (("dim_date", DIM_DATE_SQL), ("dim_geography", DIM_GEOGRAPHY_SQL), ("dim_customer", DIM_CUSTOMER_SQL),
+             ("dim_product", DIM_PRODUCT_SQL), ("dim_seller", DIM_SELLER_SQL), ("dim_promotion", DIM_PROMOTION_SQL),
+             ("dim_shipping_method", DIM_SHIPPING_METHOD_SQL), ("fact_order_line", FACT_ORDER_LINE_SQL),
+             ("fact_return", FACT_RETURN_SQL), ("fact_customer_activity", FACT_CUSTOMER_ACTIVITY_SQL),
+             ("mart_customer_360", MART_CUSTOMER_360_SQL))
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})"
+                                for name, sql in parts)
+
+
+# The gold build report: rows per gold table.
+BUILD_GOLD_SQL = _build_gold_sql()

@@ -373,3 +373,21 @@ flagged AS (
   FROM u)
 SELECT *, len(dq_flags) = 0 AS is_valid FROM flagged
 """
+
+
+def _build_silver_sql() -> str:
+    from emporia.plans.clickstream import SILVER_CLICKSTREAM_SQL
+
+    parts = [(name, sql) for name, sql in (
+        ("silver_orders", SILVER_ORDERS_SQL), ("silver_order_items", SILVER_ORDER_ITEMS_SQL),
+        ("silver_customers", SILVER_CUSTOMERS_SQL), ("silver_products", SILVER_PRODUCTS_SQL),
+        ("silver_sellers", SILVER_SELLERS_SQL), ("silver_reviews", SILVER_REVIEWS_SQL))]
+    flagged = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, count(*) AS rows_written, count_if(NOT is_valid) AS rows_flagged, "
+        f"0 AS rows_quarantined FROM ({sql})" for name, sql in parts)
+    return (flagged + f"\nUNION ALL\nSELECT 'silver_clickstream', (SELECT count(*) FROM ({SILVER_CLICKSTREAM_SQL})), 0, "
+            f"(SELECT count(*) FROM clickstream WHERE ({sq.EVENT_TIME}) IS NULL)")
+
+
+# The silver build report: rows, flagged rows and quarantined rows per silver table.
+BUILD_SILVER_SQL = _build_silver_sql()

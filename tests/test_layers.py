@@ -46,6 +46,8 @@ CASES = [
     (mk.run_seller_customer_distance, mk.SELLER_CUSTOMER_DISTANCE_SQL),
     (mk.run_reference_gaps, mk.REFERENCE_GAPS_SQL),
     (mk.run_rfm_scores, mk.RFM_SCORES_SQL),
+    (silver.build_silver, silver.BUILD_SILVER_SQL),
+    (gold.build_gold, gold.BUILD_GOLD_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
