@@ -156,10 +156,15 @@ def generate_clickstream(spark: SparkSession, num_events: int = 1_000_000, seed:
 
 
 def write_clickstream(spark: SparkSession, output_path: str, max_records_per_file: int = 50_000,
-                      **settings) -> str:
-    """Generate and write the clickstream as JSON Lines in one overwrite (nulls omitted)."""
+                      mode: str = "ignore", **settings) -> str:
+    """Generate and write the clickstream as JSON Lines in one write (nulls omitted).
+
+    Output is deterministic for given settings, so by default an existing
+    folder is reused as it is (``ignore``); pass ``errorifexists`` to insist on
+    a new folder.
+    """
     df = generate_clickstream(spark, **settings)
-    df.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file).json(output_path)
+    df.write.mode(mode).option("maxRecordsPerFile", max_records_per_file).json(output_path)
     return output_path
 
 

@@ -151,8 +151,8 @@ def head_jsonl(spark: SparkSession, path: str, max_records: int | None = 100_000
 
     0 or None keeps every line.  Positions come from a distributed global
     order (file, block, position in block).  When ``output_path`` is given the
-    lines are also written there as JSON Lines text; nothing is written when
-    no line qualifies.
+    lines are also written there as a new JSON Lines text folder (it must not
+    exist yet); nothing is written when no line qualifies.
     """
     lines = (spark.read.text(path)
              .select(F.col("_metadata.file_path").alias("fp"), F.col("_metadata.file_block_start").alias("bs"),
@@ -163,7 +163,8 @@ def head_jsonl(spark: SparkSession, path: str, max_records: int | None = 100_000
         ranked = ranked.filter(F.col("pos") < max_records)
     out = ranked.select((F.col("pos") + 1).alias("line_number"), "line")
     if output_path is not None and not out.isEmpty():
-        out.orderBy("line_number").select("line").write.mode("overwrite").text(output_path)
+        # A new copy: an existing folder at ``output_path`` is an error, never replaced.
+        out.orderBy("line_number").select("line").write.mode("errorifexists").text(output_path)
     return out
 
 
