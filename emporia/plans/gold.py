@@ -644,7 +644,8 @@ people AS (SELECT DISTINCT customer_unique_id AS customer_key FROM shoppers)
 SELECT customer_key, coalesce(orders, 0) AS orders, coalesce(kept_orders, 0) AS kept_orders,
        CAST(coalesce(revenue, 0) AS DECIMAL(18,2)) AS revenue,
        CASE WHEN coalesce(kept_orders, 0) > 0
-            THEN ((CAST(coalesce(revenue, 0) * 100 AS HUGEINT) * 2 + kept_orders) // (2 * kept_orders)) / 100.0
+            THEN CAST(((CAST(coalesce(revenue, 0) * 100 AS HUGEINT) * 2 + kept_orders) // (2 * kept_orders)) / 100.0
+                      AS DECIMAL(18,2))
        END AS avg_order_value,
        first_order_at, last_order_at, date_diff('day', CAST(last_order_at AS DATE), DATE '2025-01-01') AS recency_days,
        CASE WHEN coalesce(orders, 0) = 0 THEN NULL ELSE (orders - kept_orders) / orders END AS cancel_rate,
