@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions import clean_place, clean_state, date_key, money, safe_ratio, year_month
 from emporia.operators.dedupe import keep_greatest
+from emporia.operators.indexing import number_within
 from emporia.operators.ranking import lower_median, mode_of
 from emporia.plans import sqltext as sq
 from emporia.plans.clickstream import (
@@ -334,18 +335,34 @@ def address_observations(shoppers: DataFrame, shop_orders: DataFrame) -> DataFra
         clean_place(F.col("customer_city")).alias("city"), clean_state(F.col("customer_state")).alias("state"))
 
 
-def _versions(obs: DataFrame) -> DataFrame:
-    """Collapse consecutive equal addresses into versions with validity ranges."""
-    w = Window.partitionBy("customer_key").orderBy("ts", "customer_id")
+def _versions(obs: DataFrame, slice_days: int = 30) -> DataFrame:
+    """Collapse consecutive equal addresses into versions with validity ranges.
+
+    No window spans a whole person: each order is compared with its
+    predecessor inside a (person, 30-day) slice, the first order of a slice
+    with the last address of the person's previous slice (a window over slice
+    summaries), version starts are numbered from a distributed global order,
+    and each version ends where the next one starts (an equi-join on the next
+    number).  A person with a third of all orders is spread over many tasks.
+    """
     addr = F.struct("zip_prefix", "city", "state")
-    starts = (obs.withColumn("__prev", F.lag(addr).over(w))
-              .filter(F.col("__prev").isNull() | ~F.col("__prev").eqNullSafe(addr)))
-    w2 = Window.partitionBy("customer_key").orderBy("ts", "customer_id")
-    return (starts.withColumn("version", F.row_number().over(w2).cast("int"))
-            .withColumn("valid_to", F.lead("ts").over(w2))
-            .select("customer_key", "version", "zip_prefix", "city", "state",
-                    F.col("ts").alias("valid_from"), "valid_to",
-                    F.col("valid_to").isNull().alias("is_current")))
+    key = "customer_key"
+    e = (obs.withColumn("__b", F.floor(F.unix_micros("ts") / F.lit(slice_days * 86_400_000_000)).cast("long"))
+         .repartition(key, "__b"))
+    in_slice = Window.partitionBy(key, "__b").orderBy("ts", "customer_id")
+    e = e.withColumn("__prev", F.lag(addr).over(in_slice))
+    slices = (e.groupBy(key, "__b").agg(F.max_by(addr, F.struct("ts", "customer_id")).alias("__last"))
+              .withColumn("__carry", F.lag("__last").over(Window.partitionBy(key).orderBy("__b")))
+              .select(key, "__b", "__carry"))
+    prev = F.coalesce(F.col("__prev"), F.col("__carry"))
+    starts = (e.join(slices, [key, "__b"])
+              .filter(prev.isNull() | ~prev.eqNullSafe(addr))
+              .select(key, "ts", "customer_id", "zip_prefix", "city", "state"))
+    numbered = number_within(starts, [key], ["ts", "customer_id"], "version")
+    following = numbered.select(key, (F.col("version") - 1).alias("version"), F.col("ts").alias("valid_to"))
+    return (numbered.join(following, [key, "version"], "left")
+            .select(key, F.col("version").cast("int"), "zip_prefix", "city", "state",
+                    F.col("ts").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current")))
 
 
 def customer_address_history(shoppers: DataFrame, shop_orders: DataFrame) -> DataFrame:
