@@ -75,10 +75,12 @@ SPELLED = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four":
 _number = "(?:" + "|".join(SPELLED) + ")"
 _at = r"\s*(?:\(\s*(?:at|@)\s*\)|\[\s*(?:at|@)\s*\]|\{\s*(?:at|@)\s*\}|<\s*(?:at|@)\s*>)\s*"
 _dot = r"\s*(?:\(\s*(?:dot|\.)\s*\)|\[\s*(?:dot|\.)\s*\]|\{\s*(?:dot|\.)\s*\}|<\s*(?:dot|\.)\s*>)\s*"
+#: Common last parts of host names; "at" and "dot" as plain words count only before one of them.
+ENDINGS = "com|org|net|edu|gov|info|biz|io|co|uk|de|fr|es|it|nl|eu|us|ca|au|in|br|jp|cn|ru|ch|at|be|pl|se|test|example"
 #: A disguised part and what it stands for; the names say how to rewrite it.
 DISGUISES = re.compile(
     rf"(?P<at>{_at})|(?P<dot>{_dot})"
-    r"|(?P<words>(?<![^\s])[\w.+-]{1,64} at [\w-]{1,64}(?: dot [\w-]{1,64}){1,5}(?!\w))"
+    r"|(?P<words>(?<![^\s])[\w.+-]{1,64} at [\w-]{1,64}(?: dot [\w-]{1,64}){0,4} dot (?:" + ENDINGS + r")(?!\w))"
     rf"|(?P<digits>(?:\bplus[ -])?\b{_number}(?:(?:[ -]|[ -]dot[ -]){_number}){{3,}}\b)"
     r"|(?P<wide>[！-～])", re.IGNORECASE)
 BRACKETS = re.compile(r"[(\[{<]\s*(?:at|@|dot|\.)\s*[)\]}>]", re.IGNORECASE)
