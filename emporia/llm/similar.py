@@ -25,10 +25,10 @@ from emporia.llm.storage import staged, text_slices
 from emporia.llm.words import SET_BITS, mix, shingle_sets, words_of
 
 #: Shingles that one task holds while it looks for shared ones.
-BUCKET_SHINGLES = 4_000_000
+BUCKET_SHINGLES = 3_000_000
 #: Matches that a prefix may ask for, and the cost of comparing a candidate next to reading one list entry.
-MATCHES = np.array([1, 2, 4, 8, 16, 32])
-COMPARISON_COST = 20.0
+MATCHES = np.array([1, 2, 4, 8, 16, 32, 64])
+COMPARISON_COST = 1000.0
 DF_BITS = 63 - SET_BITS
 
 
@@ -49,55 +49,66 @@ def document_classes(documents: DataFrame, width: int) -> DataFrame:
     return documents.mapInArrow(classes, "doc_id long, n_shingles long, class long")
 
 
-def pack(values: np.ndarray) -> bytes:
-    """The low six bytes of each value."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : SET_BITS // 8]).tobytes()
+def blobs(bucket: np.ndarray, owner: np.ndarray, names: np.ndarray, sizes: np.ndarray, values: np.ndarray, width: int) -> pa.RecordBatch:
+    """One row per bucket: its classes with set sizes and value counts, and their values in ``width`` bytes each.
 
-
-def unpack(data: bytes) -> np.ndarray:
-    """The values that ``pack`` wrote."""
-    wide = np.zeros((len(data) * 8 // SET_BITS, 8), np.uint8)
-    wide[:, : SET_BITS // 8] = np.frombuffer(data, np.uint8).reshape(-1, SET_BITS // 8)
-    return wide.reshape(-1).view("<u8")
-
-
-def shared_shingles(documents: DataFrame, width: int, buckets: int) -> DataFrame:
-    """(class, n, codes): the shingles of a class that other classes have too, in several rows.
-
-    Shingles meet in ``buckets`` ranges of their hash.  A code holds the number of
-    classes with the shingle above the shingle itself, so codes sort rare ones first.
+    ``owner`` numbers the class of every value; values need no order.
+    """
+    order = np.lexsort((owner, bucket))
+    bucket, owner, values = bucket[order], owner[order], values[order]
+    edges = np.r_[np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]), len(bucket)] if len(bucket) else np.zeros(1, np.int64)
+    rows: list[list] = [[], [], [], [], []]
+    for start, stop in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        members, count = np.unique(owner[start:stop], return_counts=True)
+        packed = np.ascontiguousarray(values[start:stop].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width])
+        for column, value in zip(rows, (bucket[start], names[members].tobytes(), sizes[members].astype("<i4").tobytes(),
+                                        count.astype("<i4").tobytes(), packed.tobytes()), strict=True):
+            column.append(value)
+    return pa.RecordBatch.from_arrays([pa.array(rows[0], pa.int32()), *(pa.array(c, pa.binary()) for c in rows[1:])],
+                                      ["bucket", "classes", "sizes", "counts", "shingles"])
+
+
+BLOB = "bucket int, classes binary, sizes binary, counts binary, shingles binary"
+
+
+def unblob(group: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct class names and set sizes of a bucket's rows, and the class number and value of every entry."""
+    own, size, count = (np.concatenate([np.frombuffer(x.as_py(), t) for x in group[c]]) for c, t in
+                        (("classes", "<i8"), ("sizes", "<i4"), ("counts", "<i4")))
+    narrow = np.concatenate([np.frombuffer(x.as_py(), np.uint8) for x in group["shingles"]]).reshape(-1, width)
+    wide = np.zeros((len(narrow), 8), np.uint8)
+    wide[:, :width] = narrow
+    names, number = np.unique(own, return_inverse=True)
+    sizes = np.zeros(len(names), np.int64)
+    sizes[number] = size
+    return names, sizes, np.repeat(number.astype(np.int32), count), wide.reshape(-1).view("<u8")
+
+
+def range_of(values: np.ndarray, bits: int, buckets: int) -> np.ndarray:
+    """Which of ``buckets`` equal ranges each ``bits``-bit hash lies in."""
+    return ((values >> np.uint64(bits - 24)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int64)
+
+
+def candidate_classes(documents: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
+    """(class, n, codes) of the classes that share enough shingles with others to have a similar one.
+
+    Shingles meet in ``buckets`` ranges of their hash, where those of a single
+    class are left out, and then return to ranges of classes.  A code holds the
+    number of classes with the shingle above the shingle itself, so codes sort
+    rare ones first.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, size=16 << 20):
+        for batch in text_slices(batches, size=12 << 20):
             values, first, own = sets_of(batch.column(0), width)
-            _, chosen = np.unique(own, return_index=True)  # copies within the batch count once
-            size = np.diff(first)
             keep = np.zeros(len(own), bool)
-            keep[chosen] = True
-            owner = np.repeat(np.arange(len(own)), size)
-            values, owner = values[keep[owner]], owner[keep[owner]]
-            bucket = ((values >> np.uint64(SET_BITS - 24)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            values, owner, bucket = values[order], owner[order], bucket[order]
-            edges = np.searchsorted(bucket, np.arange(buckets + 1))
-            rows = []
-            for k in np.flatnonzero(np.diff(edges)).tolist():
-                members, count = np.unique(owner[edges[k]: edges[k + 1]], return_counts=True)
-                rows.append((k, own[members].tobytes(), size[members].astype("<i4").tobytes(),
-                             count.astype("<i4").tobytes(), pack(values[edges[k]: edges[k + 1]])))
-            if rows:
-                columns = list(zip(*rows, strict=True))
-                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                                                 ["bucket", "classes", "sizes", "counts", "shingles"])
+            keep[np.unique(own, return_index=True)[1]] = True  # copies within the batch count once
+            owner = np.repeat(np.arange(len(own), dtype=np.int32), np.diff(first))
+            chosen = keep[owner]
+            values, owner = values[chosen], owner[chosen]
+            yield blobs(range_of(values, SET_BITS, buckets), owner, own, np.diff(first), values, SET_BITS // 8)
 
     def meet(group: pa.Table) -> pa.Table:
-        own, size, count = (np.concatenate([np.frombuffer(x.as_py(), t) for x in group[c]]) for c, t in
-                            (("classes", "<i8"), ("sizes", "<i4"), ("counts", "<i4")))
-        values = np.concatenate([unpack(x.as_py()) for x in group["shingles"]])
-        names, number = np.unique(own, return_inverse=True)
-        sizes = np.zeros(len(names), np.int64)
-        sizes[number] = size
-        owner = np.repeat(number.astype(np.int32), count)
+        names, sizes, owner, values = unblob(group, SET_BITS // 8)
         order = np.argsort(values, kind="stable")
         values, owner = values[order], owner[order]
         same = values[1:] == values[:-1]
@@ -105,19 +116,27 @@ def shared_shingles(documents: DataFrame, width: int, buckets: int) -> DataFrame
         values, owner = values[several], owner[several]
         order = np.lexsort((owner, values))  # a class that came from several batches counts once
         values, owner = values[order], owner[order]
-        new = np.r_[True, (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])] if len(values) else np.zeros(0, bool)
+        new = np.ones(len(values), bool)
+        new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
         values, owner = values[new], owner[new]
         _, back, classes = np.unique(values, return_inverse=True, return_counts=True)
         df = classes[back]
-        codes = (np.minimum(df, (1 << DF_BITS) - 1).astype(np.int64) << SET_BITS) | values.astype(np.int64)
+        codes = (np.minimum(df, (1 << DF_BITS) - 1).astype(np.uint64) << np.uint64(SET_BITS)) | values
         codes, owner = codes[df > 1], owner[df > 1]
-        order = np.argsort(owner, kind="stable")
+        return pa.Table.from_batches([blobs(range_of(mix(names.view(np.uint64)), 64, buckets)[owner], owner, names, sizes, codes, 8)])
+
+    def gather(group: pa.Table) -> pa.Table:
+        names, sizes, owner, codes = unblob(group, 8)
+        enough = 100 * np.bincount(owner, minlength=len(names)) >= percent * sizes
+        codes, owner = codes[enough[owner]], owner[enough[owner]]
+        order = np.lexsort((codes, owner))
         members, first = np.unique(owner[order], return_index=True)
         borders = pa.array(np.r_[first, len(order)].astype(np.int32))
-        return pa.table({"class": names[members], "n": sizes[members], "codes": pa.ListArray.from_arrays(borders, pa.array(codes[order]))})
+        return pa.table({"class": names[members], "n": sizes[members], "codes": pa.ListArray.from_arrays(borders, pa.array(codes[order].astype(np.int64)))})
 
-    dealt = documents.select("text").mapInArrow(deal, "bucket int, classes binary, sizes binary, counts binary, shingles binary")
-    return dealt.groupBy("bucket").applyInArrow(meet, "class long, n long, codes array<long>")
+    dealt = documents.select("text").mapInArrow(deal, BLOB)
+    return (dealt.groupBy("bucket").applyInArrow(meet, BLOB)
+            .groupBy("bucket").applyInArrow(gather, "class long, n long, codes array<long>"))
 
 
 def prefix_matches(codes: np.ndarray, least: int) -> int:
@@ -132,23 +151,29 @@ def prefix_matches(codes: np.ndarray, least: int) -> int:
 
 
 def prefixes(candidates: DataFrame, percent: int) -> DataFrame:
-    """(code, class, n, matches): the adaptive prefix of every class, one row per shingle."""
+    """(code, class, n, matches, early): the adaptive prefix of every class, one row per shingle.
+
+    A set that is the smaller of a pair must share more of its shingles, so only
+    the ``early`` part of its prefix has to be met.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(2)
             flat, at = lists.flatten().to_numpy(), np.r_[0, np.cumsum(np.asarray(lists.value_lengths()))].astype(np.int64)
             least = -(-percent * batch.column(1).to_numpy() // 100)
-            codes, matches = [np.zeros(0, np.int64)], []
-            for k, need in enumerate(least.tolist()):
+            more = -(-2 * percent * batch.column(1).to_numpy() // (100 + percent))
+            codes, matches, early = [np.zeros(0, np.int64)], [], [np.zeros(0, bool)]
+            for k, (need, smaller) in enumerate(zip(least.tolist(), more.tolist(), strict=True)):
                 own = flat[at[k]: at[k + 1]]
                 matches.append(prefix_matches(own, need))
                 codes.append(own[: len(own) - need + matches[-1]])
+                early.append(np.arange(len(codes[-1])) < len(own) - smaller + matches[-1])
             owner = pa.array(np.repeat(np.arange(len(matches)), [len(c) for c in codes[1:]]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(codes)), batch.column(0).take(owner), batch.column(1).take(owner), pa.array(matches, pa.int32()).take(owner)],
-                ["code", "class", "n", "matches"])
+                [pa.array(np.concatenate(codes)), batch.column(0).take(owner), batch.column(1).take(owner), pa.array(matches, pa.int32()).take(owner), pa.array(np.concatenate(early))],
+                ["code", "class", "n", "matches", "early"])
 
-    return candidates.select("class", "n", "codes").mapInArrow(cut, "code long, class long, n long, matches int")
+    return candidates.select("class", "n", "codes").mapInArrow(cut, "code long, class long, n long, matches int, early boolean")
 
 
 def verified(pairs: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
@@ -184,14 +209,15 @@ def linked_classes(candidates: DataFrame, percent: int) -> DataFrame:
         if found:
             components = connected(components, links)
         turn += 1
-        if found < 0.002 * components.count() or not found:
+        if found < 0.005 * components.count() or not found:
             break
     located = staged(entries.join(components, "class"))
     spanning = located.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("code")
     left = located.join(spanning, "code")
     right = left.select("code", F.col("class").alias("b"), F.col("n").alias("m"), F.col("matches").alias("matches_b"), F.col("component").alias("other"))
-    pairs = (left.withColumnRenamed("class", "a").join(right, "code")
-             .filter((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & close_in_size("n", "m", percent))
+    smaller = (F.col("n") < F.col("m")) | ((F.col("n") == F.col("m")) & (F.col("a") < F.col("b")))
+    pairs = (left.filter("early").withColumnRenamed("class", "a").join(right, "code")
+             .filter(smaller & (F.col("component") != F.col("other")) & close_in_size("n", "m", percent))
              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"), F.min(F.least("matches", "matches_b")).alias("needed")).filter("met >= needed"))
     links = staged(verified(pairs, candidates, percent))
     return connected(components, links) if links.count() else components
@@ -209,9 +235,7 @@ def similar_groups(documents: DataFrame, percent: int = 75, width: int = 5) -> D
     slim = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     classes = staged(document_classes(slim, width))
     total = classes.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    shared = shared_shingles(slim, width, max(1, -(-total // BUCKET_SHINGLES)))
-    candidates = staged(shared.groupBy("class").agg(F.max("n").alias("n"), F.sort_array(F.flatten(F.collect_list("codes"))).alias("codes"))
-                        .filter(100 * F.size("codes") >= percent * F.col("n")))
+    candidates = staged(candidate_classes(slim, width, percent, max(1, -(-total // BUCKET_SHINGLES))))
     components = linked_classes(candidates, percent)
     # Texts without words get no class, so that they stay alone.
     worded = classes.filter("n_shingles > 0")
