@@ -17,6 +17,7 @@ from emporia.functions import clean_place, clean_state, date_key, money, safe_ra
 from emporia.operators.dedupe import keep_greatest
 from emporia.operators.indexing import number_within
 from emporia.operators.ranking import lower_median, mode_of
+from emporia.operators.scalars import attach_row
 from emporia.plans import sqltext as sq
 from emporia.plans.clickstream import (
     SILVER_CLICKSTREAM_CTE,
@@ -362,7 +363,8 @@ def _versions(obs: DataFrame, slice_days: int = 30) -> DataFrame:
     following = numbered.select(key, (F.col("version") - 1).alias("version"), F.col("ts").alias("valid_to"))
     return (numbered.join(following, [key, "version"], "left")
             .select(key, F.col("version").cast("int"), "zip_prefix", "city", "state",
-                    F.col("ts").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current")))
+                    F.col("ts").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"),
+                    F.col("customer_id").alias("first_customer_id")))
 
 
 def customer_address_history(shoppers: DataFrame, shop_orders: DataFrame) -> DataFrame:
@@ -377,7 +379,7 @@ def merge_address_history(history: DataFrame, shoppers: DataFrame, new_orders: D
     when a later order brings a different address; equal addresses extend it.
     Merging the same orders again changes nothing.
     """
-    old = history.select("customer_key", F.col("valid_from").alias("ts"), F.lit("").alias("customer_id"),
+    old = history.select("customer_key", F.col("valid_from").alias("ts"), F.col("first_customer_id").alias("customer_id"),
                          "zip_prefix", "city", "state")
     return _versions(old.unionByName(address_observations(shoppers, new_orders)).distinct())
 
@@ -389,69 +391,76 @@ def _src(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_source(spark, source_dir, name)
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a gold table and return it as stored."""
+    return Lakehouse(df.sparkSession).write_and_read(df, "gold", name)
+
+
 def _activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_customer_activity(silver_clickstream(_src(spark, source_dir, "clickstream")))
 
 
 def run_dim_date(spark, source_dir):
-    return dim_date(_src(spark, source_dir, "shop_orders"), _src(spark, source_dir, "clickstream"))
+    return _stored(dim_date(_src(spark, source_dir, "shop_orders"), _src(spark, source_dir, "clickstream")), "dim_date")
 
 
 def run_dim_geography(spark, source_dir):
-    return dim_geography(_src(spark, source_dir, "geo_points"))
+    return _stored(dim_geography(_src(spark, source_dir, "geo_points")), "dim_geography")
 
 
 def run_dim_customer(spark, source_dir):
-    return dim_customer(_src(spark, source_dir, "shoppers"), _src(spark, source_dir, "shop_orders"),
-                        _src(spark, source_dir, "geo_points"))
+    return _stored(dim_customer(_src(spark, source_dir, "shoppers"), _src(spark, source_dir, "shop_orders"),
+                        _src(spark, source_dir, "geo_points")), "dim_customer")
 
 
 def run_dim_product(spark, source_dir):
-    return dim_product(_src(spark, source_dir, "catalog_products"), _src(spark, source_dir, "category_names"),
-                       _src(spark, source_dir, "order_lines"))
+    return _stored(dim_product(_src(spark, source_dir, "catalog_products"), _src(spark, source_dir, "category_names"),
+                       _src(spark, source_dir, "order_lines")), "dim_product")
 
 
 def run_dim_seller(spark, source_dir):
-    return dim_seller(_src(spark, source_dir, "merchants"), _src(spark, source_dir, "geo_points"))
+    return _stored(dim_seller(_src(spark, source_dir, "merchants"), _src(spark, source_dir, "geo_points")), "dim_seller")
 
 
 def run_dim_promotion(spark, source_dir):
-    return dim_promotion(_src(spark, source_dir, "lineitem"))
+    return _stored(dim_promotion(_src(spark, source_dir, "lineitem")), "dim_promotion")
 
 
 def run_dim_shipping_method(spark, source_dir):
-    return dim_shipping_method(_src(spark, source_dir, "orders"))
+    return _stored(dim_shipping_method(_src(spark, source_dir, "orders")), "dim_shipping_method")
 
 
 def run_fact_order_line(spark, source_dir):
     names = ("order_lines", "shop_orders", "shoppers", "catalog_products", "merchants", "geo_points")
-    return fact_order_line(*[_src(spark, source_dir, n) for n in names])
+    return _stored(fact_order_line(*[_src(spark, source_dir, n) for n in names]), "fact_order_line")
 
 
 def run_fact_return(spark, source_dir):
-    return fact_return(_src(spark, source_dir, "retail_lines"))
+    return _stored(fact_return(_src(spark, source_dir, "retail_lines")), "fact_return")
 
 
 def run_fact_customer_activity(spark, source_dir):
-    return _activity(spark, source_dir)
+    return _stored(_activity(spark, source_dir), "fact_customer_activity")
 
 
 def run_mart_customer_360(spark, source_dir, as_of: dt.date = DEFAULT_AS_OF):
-    return mart_customer_360(_src(spark, source_dir, "shoppers"), _src(spark, source_dir, "shop_orders"),
-                             _src(spark, source_dir, "order_lines"), _activity(spark, source_dir), as_of)
+    return _stored(mart_customer_360(_src(spark, source_dir, "shoppers"), _src(spark, source_dir, "shop_orders"),
+                             _src(spark, source_dir, "order_lines"), _activity(spark, source_dir), as_of), "mart_customer_360")
 
 
 def run_customer_address_history(spark, source_dir, lake: Lakehouse | None = None):
-    """Merge address versions into the stored history table (created on first run)."""
+    """Build the history table of the given orders: earlier months first, then the last month merged in.
+
+    The table is replaced, so it depends on the given tables only.
+    """
     lake = lake or Lakehouse(spark)
     shoppers, orders = _src(spark, source_dir, "shoppers"), _src(spark, source_dir, "shop_orders")
-    if lake.exists("gold", "customer_address_history"):
-        existing = lake.read("gold", "customer_address_history")
-        merged = merge_address_history(existing, shoppers, orders)
-        # The stored table is read by this plan, so stage the result before replacing it.
-        staged = lake.write_and_read(merged, "staging", "customer_address_history")
-        return lake.write_and_read(staged, "gold", "customer_address_history")
-    return lake.write_and_read(customer_address_history(shoppers, orders), "gold", "customer_address_history")
+    month = F.date_trunc("month", "order_purchase_timestamp")
+    dated = attach_row(orders, orders.agg(F.max(month).alias("__last")))
+    earlier, later = (dated.filter(c).drop("__last") for c in (month < F.col("__last"), month >= F.col("__last")))
+    history = lake.write_and_read(customer_address_history(shoppers, earlier), "staging", "customer_address_history")
+    merged = merge_address_history(history, shoppers, later)
+    return lake.write_and_read(merged, "gold", "customer_address_history").drop("first_customer_id")
 
 
 GOLD_TABLES = ("dim_date", "dim_geography", "dim_customer", "dim_product", "dim_seller", "dim_promotion",

@@ -55,15 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def lakehouse_root(spark: SparkSession) -> str:
     """Root folder of the bronze, silver and gold tables.
 
-    ``emporia.lakehouse.root`` wins; otherwise the tables live in a
-    ``lakehouse`` folder under the checkpoint root, and without one in the
-    session's warehouse folder (``spark.sql.warehouse.dir``), which a cluster
-    points at shared storage.
+    ``emporia.lakehouse.root`` if set, else a folder in the session's warehouse
+    (``spark.sql.warehouse.dir``).  Never the checkpoint folder: tables outlast it.
     """
     root = spark.conf.get(LAKEHOUSE_ROOT_KEY, None)
-    if root:
-        return root.rstrip("/")
-    try:
-        return checkpoint_root(spark) + "/lakehouse"
-    except RuntimeError:
-        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/emporia-lakehouse"
+    return root.rstrip("/") if root else spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/emporia-lakehouse"

@@ -33,7 +33,7 @@ CASES = [
     (gold.run_fact_order_line, gold.FACT_ORDER_LINE_SQL),
     (gold.run_fact_return, gold.FACT_RETURN_SQL),
     (gold.run_mart_customer_360, gold.MART_CUSTOMER_360_SQL),
-    (_plain(gold.customer_address_history, "shoppers", "shop_orders"), gold.CUSTOMER_ADDRESS_HISTORY_SQL),
+    (_plain(lambda *t: gold.customer_address_history(*t).drop("first_customer_id"), "shoppers", "shop_orders"), gold.CUSTOMER_ADDRESS_HISTORY_SQL),
     (mk.run_delivery_performance, mk.DELIVERY_PERFORMANCE_SQL),
     (mk.run_review_score_by_delay, mk.REVIEW_SCORE_BY_DELAY_SQL),
     (mk.run_seller_scorecard, mk.SELLER_SCORECARD_SQL),
