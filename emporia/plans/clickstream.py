@@ -83,6 +83,12 @@ def _silver(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- sessions
 
+def _events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean events for reports that need no sessions."""
+    use_utc(spark)
+    return clean_events(read_source(spark, source_dir, "clickstream"))
+
+
 def session_flags(silver: DataFrame) -> DataFrame:
     """One row per session: user, start, end, events and which funnel types it holds."""
     has = {t: F.max((F.col("event_type") == t).cast("int")).cast("boolean").alias(f"has_{t}")
@@ -160,13 +166,13 @@ def session_paths(silver: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- users and traffic
 
-def active_users_rolling(silver: DataFrame, shoppers: DataFrame, window_days: int = 7) -> DataFrame:
-    day = silver.select("user_id", F.to_date("event_time").alias("activity_date"))
-    user_days = day.distinct()
-    span = day.agg(F.min("activity_date").alias("lo"), F.max("activity_date").alias("hi"))
+def active_users_rolling(events: DataFrame, shoppers: DataFrame, window_days: int = 7) -> DataFrame:
+    """Daily and trailing active users; everything derives from one reduction of the events to user-days."""
+    user_days = (events.groupBy("user_id", F.to_date("event_time").alias("activity_date"))
+                 .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    span = user_days.agg(F.min("activity_date").alias("lo"), F.max("activity_date").alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("activity_date"))
-    events = day.groupBy("activity_date").agg(F.count(F.lit(1)).alias("events"))
-    dau = user_days.groupBy("activity_date").agg(F.count(F.lit(1)).alias("dau"))
+    dau = user_days.groupBy("activity_date").agg(F.count(F.lit(1)).alias("dau"), F.sum("n").alias("events"))
     persons = shoppers.select(F.col("customer_unique_id").alias("user_id")).distinct()
     known = (user_days.join(persons, "user_id", "left_semi")
              .groupBy("activity_date").agg(F.count(F.lit(1)).alias("known_dau")))
@@ -179,7 +185,7 @@ def active_users_rolling(silver: DataFrame, shoppers: DataFrame, window_days: in
     wau = spread.groupBy("activity_date").agg(F.count(F.lit(1)).alias("wau"))
     zero = F.lit(0).cast("long")
     return (calendar.join(dau, "activity_date", "left").join(wau, "activity_date", "left")
-            .join(known, "activity_date", "left").join(events, "activity_date", "left")
+            .join(known, "activity_date", "left")
             .select("activity_date",
                     F.coalesce("dau", zero).alias("dau"), F.coalesce("wau", zero).alias("wau"),
                     F.coalesce("known_dau", zero).alias("known_dau"),
@@ -237,20 +243,31 @@ def crawler_detection(silver: DataFrame, min_events: int = 1000, max_per_hour: i
 
 
 def time_to_first_purchase(silver: DataFrame) -> DataFrame:
-    first_purchase = (silver.filter(F.col("event_type") == "purchase").groupBy("user_id")
-                      .agg(F.min(F.struct("event_time", "event_id")).alias("__fp")))
-    firsts = silver.groupBy("user_id").agg(F.min("event_time").alias("first_event_at"))
-    before = (silver.join(first_purchase, "user_id")
-              .filter(F.struct("event_time", "event_id") < F.col("__fp"))
-              .groupBy("user_id").agg(F.count(F.lit(1)).alias("events_before"),
-                                      F.count_distinct("session_key").alias("sessions_before")))
+    """Time, events and sessions before each buyer's first purchase.
+
+    Events are first reduced to (user, hour) summaries, so no task gets all events
+    of a user; single events are compared only within the hour of the purchase.
+    A user's session numbers have no gaps, so two of them tell how many lie between.
+    """
+    at = F.struct("event_time", "event_id")
+    timed = silver.select("user_id", "event_type", "event_time", "event_id", F.date_trunc("hour", "event_time").alias("hour"),
+                          F.substring_index("session_key", "-", -1).cast("long").alias("session"))
+    hours = timed.groupBy("user_id", "hour").agg(
+        F.count(F.lit(1)).alias("n"), F.min("event_time").alias("first"), F.min("session").alias("low"),
+        F.max("session").alias("high"), F.min(F.when(F.col("event_type") == "purchase", at)).alias("bought"))
+    buyers = (hours.groupBy("user_id").agg(F.min("first").alias("first_event_at"), F.min("low").alias("low"), F.min("bought").alias("bought"))
+              .filter(F.col("bought").isNotNull()).withColumn("hour", F.date_trunc("hour", "bought.event_time")))
+    whole = (hours.select("user_id", F.col("hour").alias("h"), "n", "high").join(buyers.select("user_id", "hour"), "user_id")
+             .filter(F.col("h") < F.col("hour")).select("user_id", "n", "high"))
+    partly = (timed.join(buyers.select("user_id", "hour", "bought"), ["user_id", "hour"]).filter(at < F.col("bought"))
+              .groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max("session").alias("high")))
+    before = whole.unionByName(partly).groupBy("user_id").agg(F.sum("n").alias("n"), F.max("high").alias("high"))
     zero = F.lit(0).cast("long")
-    return (first_purchase.join(firsts, "user_id").join(before, "user_id", "left")
-            .select("user_id", "first_event_at", F.col("__fp.event_time").alias("first_purchase_at"),
-                    (F.unix_seconds(F.col("__fp.event_time")) - F.unix_seconds("first_event_at"))
-                    .alias("seconds_to_purchase"),
-                    F.coalesce("events_before", zero).alias("events_before"),
-                    F.coalesce("sessions_before", zero).alias("sessions_before")))
+    return (buyers.join(before, "user_id", "left")
+            .select("user_id", "first_event_at", F.col("bought.event_time").alias("first_purchase_at"),
+                    (F.unix_seconds(F.col("bought.event_time")) - F.unix_seconds("first_event_at")).alias("seconds_to_purchase"),
+                    F.coalesce("n", zero).alias("events_before"),
+                    F.coalesce(F.col("high") - F.col("low") + 1, zero).alias("sessions_before")))
 
 
 def approx_daily_users(silver: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -337,7 +354,7 @@ def run_session_paths(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_active_users_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
-    return active_users_rolling(_silver(spark, source_dir), read_source(spark, source_dir, "shoppers"))
+    return active_users_rolling(_events(spark, source_dir), read_source(spark, source_dir, "shoppers"))
 
 
 def run_referrer_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -345,7 +362,7 @@ def run_referrer_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_hourly_device_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
-    return hourly_device_traffic(_silver(spark, source_dir))
+    return hourly_device_traffic(_events(spark, source_dir))
 
 
 def run_crawler_detection(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -357,7 +374,7 @@ def run_time_to_first_purchase(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def run_approx_daily_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx_daily_users(_silver(spark, source_dir))
+    return approx_daily_users(_events(spark, source_dir))
 
 
 def run_top_viewed_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -365,11 +382,11 @@ def run_top_viewed_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
     products = silver_products(read_source(spark, source_dir, "catalog_products"),
                                read_source(spark, source_dir, "category_names"))
-    return top_viewed_products(_silver(spark, source_dir), products)
+    return top_viewed_products(_events(spark, source_dir), products)
 
 
 def run_product_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
-    return product_engagement(_silver(spark, source_dir), read_source(spark, source_dir, "order_lines"))
+    return product_engagement(_events(spark, source_dir), read_source(spark, source_dir, "order_lines"))
 
 
 
