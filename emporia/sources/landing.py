@@ -23,8 +23,12 @@ from emporia.sources.readers import scan_csv
 LISTING_COLUMNS = ["path", "folder", "file_name", "extension", "size_bytes", "is_csv"]
 
 
+# Scheme and host before a path, as in file:///x, file:/x or hdfs://host/x.
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
 def _plain_root(root: str) -> str:
-    return re.sub(r"^file:", "", root.rstrip("/"))
+    return re.sub(_SCHEME, "", root.rstrip("/"))
 
 
 def list_landing(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +36,8 @@ def list_landing(spark: SparkSession, root: str) -> DataFrame:
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
              .select("path", "length"))
     base = _plain_root(root)
-    rel = F.expr(f"substring(path, instr(path, '{base}') + {len(base) + 1})")
+    plain = F.regexp_replace("path", _SCHEME, "")
+    rel = F.substring(plain, F.instr(plain, base) + len(base) + 1, F.length(plain))
     name = F.substring_index(rel, "/", -1)
     folder = F.regexp_extract(rel, r"^(.*)/[^/]*$", 1)
     ext = F.when(F.instr(name, ".") > 0, F.lower(F.substring_index(name, ".", -1))).otherwise(F.lit(""))
