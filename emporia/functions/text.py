@@ -12,20 +12,17 @@ from pyspark.sql import functions as F
 def _accent_table() -> tuple[str, str]:
     """Precomposed letters and the base letter their canonical decomposition starts with.
 
-    Built by rule from Unicode data for the Latin blocks (U+00C0..U+024F and
-    U+1E00..U+1EFF): a character maps to its base when its NFD form is one
-    base character followed only by combining marks.  Combining marks that
+    Built by rule from Unicode data: a character maps to its base when its NFD
+    form is one base character followed only by combining marks.  Marks that
     are already separate are removed by a regex afterwards, so together this
-    equals "decompose, drop combining marks" for Latin text.
+    equals "decompose, drop combining marks" in every script.
     """
     src, dst = [], []
-    for block in (range(0x00C0, 0x0250), range(0x1E00, 0x1F00)):
-        for cp in block:
-            ch = chr(cp)
-            nfd = unicodedata.normalize("NFD", ch)
-            if len(nfd) > 1 and all(unicodedata.combining(c) for c in nfd[1:]):
-                src.append(ch)
-                dst.append(nfd[0])
+    for ch in map(chr, range(0x00C0, 0xD800)):
+        nfd = unicodedata.normalize("NFD", ch)
+        if len(nfd) > 1 and all(unicodedata.category(c)[0] == "M" for c in nfd[1:]):
+            src.append(ch)
+            dst.append(nfd[0])
     return "".join(src), "".join(dst)
 
 
@@ -38,8 +35,8 @@ def strip_accents(col: Column) -> Column:
 
 
 def collapse_spaces(col: Column) -> Column:
-    """Collapse every run of white space (space, tab, CR, LF...) to one space and trim."""
-    return F.trim(F.regexp_replace(col, r"\s+", " "))
+    """Collapse every run of Unicode white space (no-break spaces too) to one space and trim."""
+    return F.trim(F.regexp_replace(col, r"(?U)\s+", " "))
 
 
 def clean_place(col: Column) -> Column:

@@ -40,10 +40,16 @@ def segment_means(assigned: DataFrame, features: Sequence[str], k: int, seg: str
 
 def stable_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 7, max_rounds: int = 200,
                   segment_col: str = "segment") -> DataFrame:
-    """Assign each row a segment 0..k-1 at a fixed point of Lloyd's algorithm, no segment empty."""
+    """Assign each row a segment 0..k-1 at a fixed point of Lloyd's algorithm, no segment empty.
+
+    Fails if there are fewer than ``k`` distinct points, or if no fixed point is
+    reached in ``max_rounds``.
+    """
     features = list(features)
     # Every round rereads the points: cut their lineage once, in the checkpoint folder.
     df = df.checkpoint()
+    if df.select(*features).distinct().limit(k).count() < k:
+        raise ValueError(f"{k} segments need {k} distinct points")
     vec = VectorAssembler(inputCols=features, outputCol="__v").transform(df)
     model = KMeans(k=k, seed=seed, featuresCol="__v", maxIter=50, tol=0.0).fit(vec)
     centres = [[float(x) for x in c] for c in model.clusterCenters()]
@@ -62,4 +68,6 @@ def stable_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 7,
         centres = means
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"no stable assignment within {max_rounds} rounds")
     return df.withColumn(segment_col, nearest_centre(features, centres))

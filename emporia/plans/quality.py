@@ -107,6 +107,44 @@ def clickstream_quality(clickstream: DataFrame, catalog_products: DataFrame) ->
     return report, flagged.filter(unusable)
 
 
+PROFILED_TABLES = ("clickstream", "product_reviews", "shop_orders", "order_lines", "catalog_products", "shoppers",
+                   "merchants", "order_reviews", "geo_points", "order_payments", "category_names", "retail_lines",
+                   "member_clicks")
+
+
+def profile_table(df: DataFrame, table: str) -> DataFrame:
+    """One row per column: rows, nulls, blank texts, distinct values (within 6%) and range as text.
+
+    The table is read once and reduced by mergeable aggregates.  Arrays are
+    compared by content and have no range.
+    """
+    sums, rows = [F.count(F.lit(1)).alias("n")], []
+    for i, (name, kind) in enumerate(df.dtypes):
+        col = F.col(f"`{name}`")
+        blank = F.count_if(F.regexp_like(col, F.lit(r"(?U)^\s*$"))) if kind == "string" else F.lit(0).cast("long")
+        nested = kind.startswith(("array", "struct", "map"))
+        least, most = (F.lit(None).cast("string"),) * 2 if nested else (F.min(col).cast("string"), F.max(col).cast("string"))
+        value = F.to_json(F.struct(col)) if nested else col
+        sums.append(F.struct(
+            F.lit(name).alias("column_name"), F.count_if(col.isNull()).alias("nulls"), blank.alias("blanks"),
+            F.approx_count_distinct(F.when(col.isNotNull(), value), 0.01).alias("distinct_values"),
+            least.alias("min_value"), most.alias("max_value")).alias(f"c{i}"))
+        rows.append(f"c{i}")
+    return (df.agg(*sums).select("n", F.explode(F.array(*rows)).alias("c"))
+            .select(F.lit(table).alias("table_name"), "c.column_name", F.col("n").alias("rows"), "c.nulls", "c.blanks",
+                    "c.distinct_values", "c.min_value", "c.max_value"))
+
+
+def run_profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile every column of the landed tables, to find faults before cleansing."""
+    use_utc(spark)
+    out = None
+    for table in PROFILED_TABLES:
+        profile = profile_table(read_source(spark, source_dir, table), table)
+        out = profile if out is None else out.unionByName(profile)
+    return out
+
+
 def run_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     names = ("shop_orders", "order_lines", "order_payments", "order_reviews", "shoppers")
