@@ -37,6 +37,8 @@ SPACE = re.compile(r"\s+")
 
 #: A class is template if it has at least so many tokens and occurs on such a share of at least so many pages.
 LEAST_TOKENS, LEAST_SHARE, LEAST_PAGES = 2, 0.9, 5
+#: Tasks among which the pages of one host are dealt.
+HOST_PARTS = 32
 
 
 class Block(NamedTuple):
@@ -159,7 +161,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Pages without address form one host.  Repeated rows are each returned.
     """
     slim = pages.select(F.col("page_id").cast("long").alias("page"), "url", host_of(F.col("url")).alias("host"), F.col("html").cast("string"))
-    joined = slim.join(host_templates(slim), "host", "left").select("page", "url", "html", "template")
+    # Every host's pages are spread over several parts, each with its own copy of the short template.
+    spread = slim.withColumn("part", F.pmod(F.xxhash64("page", "url"), F.lit(HOST_PARTS)).cast("int"))
+    templates = host_templates(slim).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    joined = spread.join(templates, ["host", "part"], "left").select("page", "url", "html", "template")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
