@@ -28,7 +28,9 @@ from emporia.llm.words import SET_BITS, mix, shingle_sets, words_of
 BUCKET_SHINGLES = 3_000_000
 #: Matches that a prefix may ask for, and the cost of comparing a candidate next to reading one list entry.
 MATCHES = np.array([1, 2, 4, 8, 16, 32, 64])
-COMPARISON_COST = 1000.0
+COMPARISON_COST = 50.0
+#: Members of a component that one task compares at a time, about.
+BLOCK_CLASSES = 2000
 DF_BITS = 63 - SET_BITS
 
 
@@ -211,18 +213,72 @@ def linked_classes(candidates: DataFrame, percent: int) -> DataFrame:
         turn += 1
         if found < 0.005 * components.count() or not found:
             break
-    located = staged(entries.join(components, "class"))
-    spanning = located.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("code")
-    left = located.join(spanning, "code")
-    right = left.select("code", F.col("class").alias("b"), F.col("n").alias("m"), F.col("matches").alias("matches_b"), F.col("component").alias("other"))
-    smaller = (F.col("n") < F.col("m")) | ((F.col("n") == F.col("m")) & (F.col("a") < F.col("b")))
-    pairs = (left.filter("early").withColumnRenamed("class", "a").join(right, "code")
-             .filter(smaller & (F.col("component") != F.col("other")) & close_in_size("n", "m", percent))
-             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"), F.min(F.least("matches", "matches_b")).alias("needed")).filter("met >= needed"))
-    links = staged(verified(pairs, candidates, percent))
+    links = staged(cross_links(entries, components, candidates, percent))
     return connected(components, links) if links.count() else components
 
 
+def cross_links(entries: DataFrame, components: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+    """All (a, b) links between different components.
+
+    Components meet as wholes, one row per shingle and component, so a large group
+    counts once.  Single classes are compared by a join; those that meet a larger
+    component are compared with its members block by block inside a task.
+    """
+    lists = staged(entries.join(components, "class").groupBy("code", "component").agg(
+        F.max("early").alias("early"), F.min("n").alias("least"), F.max("n").alias("most"), F.min("matches").alias("matches")))
+    spanning = lists.groupBy("code").agg(F.count(F.lit(1)).alias("spans")).filter("spans > 1").select("code")
+    left = lists.join(spanning, "code")
+    right = left.select("code", F.col("component").alias("other"), F.col("least").alias("other_least"),
+                        F.col("most").alias("other_most"), F.col("matches").alias("other_matches"))
+    met = (left.filter("early").join(right, "code")
+           .filter((F.col("component") != F.col("other")) & (F.col("least") <= F.col("other_most"))
+                   & (100 * F.col("most") >= percent * F.col("other_least")))
+           .groupBy("component", "other").agg(F.count(F.lit(1)).alias("met"), F.min(F.least("matches", "other_matches")).alias("needed"))
+           .filter("met >= needed"))
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    pairs = staged(met.select(F.least("component", "other").alias("u"), F.greatest("component", "other").alias("v")).distinct()
+                   .join(sizes.select(F.col("component").alias("u"), F.col("size").alias("size_u")), "u")
+                   .join(sizes.select(F.col("component").alias("v"), F.col("size").alias("size_v")), "v"))
+    single = pairs.filter("size_u = 1 and size_v = 1")
+    alone = components.select(F.col("component").alias("u"), F.col("class").alias("a")), components.select(F.col("component").alias("v"), F.col("class").alias("b"))
+    one_by_one = verified(single.join(alone[0], "u").join(alone[1], "v"), candidates, percent)
+    swap = F.col("size_u") > F.col("size_v")
+    probes = (pairs.filter("size_u > 1 or size_v > 1")
+              .select(F.when(swap, F.col("v")).otherwise(F.col("u")).alias("component"), F.when(swap, F.col("u")).otherwise(F.col("v")).alias("target"),
+                      F.greatest("size_u", "size_v").alias("size"))
+              .join(components, "component").join(candidates, "class")
+              .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.col("size") / BLOCK_CLASSES)))))
+    members = (components.withColumnRenamed("component", "target").join(candidates, "class")
+               .join(sizes.select(F.col("component").alias("target"), "size").filter("size > 1"), "target")
+               .withColumn("block", F.pmod(F.xxhash64("class"), F.floor(F.col("size") / BLOCK_CLASSES) + 1)))
+    columns = ["target", "block", "class", "n", "codes"]
+    probes = staged(probes.select(columns))
+    members = members.join(probes.select("target").distinct(), "target", "left_semi")
+
+    def compare(own: pa.Table, tried: pa.Table) -> pa.Table:
+        found: tuple[list, list] = ([], [])
+        if own.num_rows and tried.num_rows:
+            lists = own["codes"].combine_chunks()
+            codes, owner = lists.flatten().to_numpy(), np.repeat(np.arange(own.num_rows), np.asarray(lists.value_lengths()))
+            order = np.argsort(codes, kind="stable")
+            codes, owner = codes[order], owner[order]
+            sizes, names = own["n"].to_numpy(), own["class"].to_numpy()
+            for name, n, wanted in zip(tried["class"].to_pylist(), tried["n"].to_pylist(), tried["codes"], strict=True):
+                wanted = wanted.values.to_numpy()
+                low, high = np.searchsorted(codes, wanted, "left"), np.searchsorted(codes, wanted, "right")
+                count = high - low
+                at = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
+                both = np.bincount(owner[at], minlength=len(names))
+                linked = np.flatnonzero(100 * both >= percent * (n + sizes - both))[:1]  # one link joins the components
+                found[0].extend([name] * len(linked))
+                found[1].extend(names[linked].tolist())
+        return pa.table({"a": pa.array(found[0], pa.int64()), "b": pa.array(found[1], pa.int64())})
+
+    blocked = (members.select(columns).groupBy("target", "block")
+               .cogroup(probes.groupBy("target", "block")).applyInArrow(compare, "a long, b long"))
+    return one_by_one.unionByName(blocked)
+
+
 def similar_groups(documents: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
 
