@@ -17,7 +17,7 @@ from emporia.llm.features import BITS, held_out, labelled_features, scored, sums
 
 GRAMS = 2
 #: Labelled documents to fit on, about; bounds what the fit holds in memory.
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 8_000
 
 
 @dataclass

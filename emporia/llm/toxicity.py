@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from emporia.llm.features import BITS, held_out, labelled_features, scored, sums
 
 #: Labelled documents to fit on, about; bounds what the fit holds in memory.
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 10_000
 GRADES = 4
 
 
