@@ -29,7 +29,7 @@ BUCKET_SHINGLES = 3_000_000
 #: Matches that a prefix may ask for, and the cost of comparing a candidate next to reading one list entry.
 MATCHES = np.array([1, 2, 4, 8, 16, 32, 64])
 COMPARISON_COST = 50.0
-#: Members of a component that one task compares at a time, about.
+#: Classes of an area that one task compares at a time, about.
 BLOCK_CLASSES = 2000
 DF_BITS = 63 - SET_BITS
 
@@ -203,9 +203,9 @@ def linked_classes(candidates: DataFrame, percent: int) -> DataFrame:
         hubs = (located.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                             F.min(F.struct(order.alias("order"), "class", "n", "component")).alias("hub"))
                 .filter("low <> high").select("code", F.col("hub.class").alias("b"), F.col("hub.n").alias("m"), F.col("hub.component").alias("other")))
-        tries = (located.join(hubs, "code").filter((F.col("component") != F.col("other")) & close_in_size("n", "m", percent))
-                 .groupBy(F.col("class").alias("a"), "b").agg(F.count(F.lit(1)).alias("met"))
-                 .groupBy("a").agg(F.max(F.struct("met", "b")).alias("best")).select("a", "best.b"))
+        tries = staged(located.join(hubs, "code").filter((F.col("component") != F.col("other")) & close_in_size("n", "m", percent))
+                       .groupBy(F.col("class").alias("a"), "b").agg(F.count(F.lit(1)).alias("met"))
+                       .groupBy("a").agg(F.max(F.struct("met", "b")).alias("best")).select("a", "best.b"))
         links = staged(verified(tries, candidates, percent))
         found = links.count()
         if found:
@@ -213,47 +213,70 @@ def linked_classes(candidates: DataFrame, percent: int) -> DataFrame:
         turn += 1
         if found < 0.005 * components.count() or not found:
             break
-    links = staged(cross_links(entries, components, candidates, percent))
+    links = staged(cross_links(entries, neighbourhoods(components, tries), candidates, percent))
     return connected(components, links) if links.count() else components
 
 
-def cross_links(entries: DataFrame, components: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
-    """All (a, b) links between different components.
+def neighbourhoods(components: DataFrame, tries: DataFrame) -> DataFrame:
+    """(class, component, area): every class in one area, named after a component.
 
-    Components meet as wholes, one row per shingle and component, so a large group
-    counts once.  Single classes are compared by a join; those that meet a larger
-    component are compared with its members block by block inside a task.
+    A class that is still alone joins the area of the hub it last tried, so that
+    many texts around one, all just too different, count as one area.  Areas
+    decide only what is compared together, never what is linked.
     """
-    lists = staged(entries.join(components, "class").groupBy("code", "component").agg(
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    hubs = tries.join(components.select(F.col("class").alias("b"), F.col("component").alias("near")), "b").select(F.col("a").alias("class"), "near")
+    return staged(components.join(sizes, "component").join(hubs, "class", "left")
+                  .select("class", "component", F.when(F.col("size") == 1, F.coalesce("near", "component")).otherwise(F.col("component")).alias("area")))
+
+
+def cross_links(entries: DataFrame, areas: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+    """(a, b) links that join all components with similar members.
+
+    Areas meet as wholes, one row per shingle and area, so a large group counts
+    once.  Two areas of one class each are compared by a join; larger ones, and the
+    components inside an area, are compared block by block inside tasks.
+    """
+    lists = staged(entries.join(areas, "class").groupBy("code", "area").agg(
         F.max("early").alias("early"), F.min("n").alias("least"), F.max("n").alias("most"), F.min("matches").alias("matches")))
     spanning = lists.groupBy("code").agg(F.count(F.lit(1)).alias("spans")).filter("spans > 1").select("code")
     left = lists.join(spanning, "code")
-    right = left.select("code", F.col("component").alias("other"), F.col("least").alias("other_least"),
+    right = left.select("code", F.col("area").alias("other"), F.col("least").alias("other_least"),
                         F.col("most").alias("other_most"), F.col("matches").alias("other_matches"))
     met = (left.filter("early").join(right, "code")
-           .filter((F.col("component") != F.col("other")) & (F.col("least") <= F.col("other_most"))
+           .filter((F.col("area") != F.col("other")) & (F.col("least") <= F.col("other_most"))
                    & (100 * F.col("most") >= percent * F.col("other_least")))
-           .groupBy("component", "other").agg(F.count(F.lit(1)).alias("met"), F.min(F.least("matches", "other_matches")).alias("needed"))
+           .groupBy("area", "other").agg(F.count(F.lit(1)).alias("met"), F.min(F.least("matches", "other_matches")).alias("needed"))
            .filter("met >= needed"))
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    pairs = staged(met.select(F.least("component", "other").alias("u"), F.greatest("component", "other").alias("v")).distinct()
-                   .join(sizes.select(F.col("component").alias("u"), F.col("size").alias("size_u")), "u")
-                   .join(sizes.select(F.col("component").alias("v"), F.col("size").alias("size_v")), "v"))
-    single = pairs.filter("size_u = 1 and size_v = 1")
-    alone = components.select(F.col("component").alias("u"), F.col("class").alias("a")), components.select(F.col("component").alias("v"), F.col("class").alias("b"))
-    one_by_one = verified(single.join(alone[0], "u").join(alone[1], "v"), candidates, percent)
+    sizes = staged(areas.groupBy("area").agg(F.count(F.lit(1)).alias("size"), F.count_if(F.col("component") != F.col("area")).alias("guests")))
+    pairs = staged(met.select(F.least("area", "other").alias("u"), F.greatest("area", "other").alias("v")).distinct()
+                   .join(sizes.select(F.col("area").alias("u"), F.col("size").alias("size_u")), "u")
+                   .join(sizes.select(F.col("area").alias("v"), F.col("size").alias("size_v")), "v"))
+    alone = areas.select(F.col("area").alias("u"), F.col("class").alias("a")), areas.select(F.col("area").alias("v"), F.col("class").alias("b"))
+    one_by_one = verified(pairs.filter("size_u = 1 and size_v = 1").join(alone[0], "u").join(alone[1], "v"), candidates, percent)
     swap = F.col("size_u") > F.col("size_v")
-    probes = (pairs.filter("size_u > 1 or size_v > 1")
-              .select(F.when(swap, F.col("v")).otherwise(F.col("u")).alias("component"), F.when(swap, F.col("u")).otherwise(F.col("v")).alias("target"),
-                      F.greatest("size_u", "size_v").alias("size"))
-              .join(components, "component").join(candidates, "class")
-              .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.col("size") / BLOCK_CLASSES)))))
-    members = (components.withColumnRenamed("component", "target").join(candidates, "class")
-               .join(sizes.select(F.col("component").alias("target"), "size").filter("size > 1"), "target")
-               .withColumn("block", F.pmod(F.xxhash64("class"), F.floor(F.col("size") / BLOCK_CLASSES) + 1)))
-    columns = ["target", "block", "class", "n", "codes"]
-    probes = staged(probes.select(columns))
-    members = members.join(probes.select("target").distinct(), "target", "left_semi")
+    between = (pairs.filter("size_u > 1 or size_v > 1")
+               .select(F.when(swap, F.col("v")).otherwise(F.col("u")).alias("area"), F.when(swap, F.col("u")).otherwise(F.col("v")).alias("target"))
+               .join(areas, "area").select("target", "class", "component"))
+    within = (areas.join(sizes.filter("guests > 0 and size > 1").select("area"), "area").filter("component <> area")
+              .select(F.col("area").alias("target"), "class", "component"))
+    return one_by_one.unionByName(block_links(staged(between.unionByName(within)), areas, sizes, candidates, percent))
+
+
+def block_links(probes: DataFrame, areas: DataFrame, sizes: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+    """(a, b) links between each probe (target, class, component) and the other components in its target area.
+
+    Both sides are cut into blocks of about ``BLOCK_CLASSES``, and a task compares one block with one.
+    """
+    grid = staged(probes.groupBy("target").agg(F.count(F.lit(1)).alias("tried")).join(sizes.withColumnRenamed("area", "target"), "target")
+                  .select("target", F.ceil(F.col("size") / BLOCK_CLASSES).alias("rows"), F.ceil(F.col("tried") / BLOCK_CLASSES).alias("columns")))
+    place = {side: F.pmod(F.xxhash64("class"), F.col(side)) for side in ("rows", "columns")}
+    every = {side: F.explode(F.sequence(F.lit(0).cast("long"), F.col(side) - 1)) for side in ("rows", "columns")}
+    content = ["target", "row", "column", "class", "component", "n", "codes"]
+    own_sets = candidates.select("class", *(F.col(c).alias(c) for c in ("n", "codes")))  # named anew, apart from those of the members
+    tried = probes.join(grid, "target").withColumn("column", place["columns"]).withColumn("row", every["rows"]).join(own_sets, "class").select(content)
+    members = (areas.withColumnRenamed("area", "target").join(grid, "target").withColumn("row", place["rows"]).withColumn("column", every["columns"])
+               .join(candidates, "class").select(content))
 
     def compare(own: pa.Table, tried: pa.Table) -> pa.Table:
         found: tuple[list, list] = ([], [])
@@ -262,21 +285,21 @@ def cross_links(entries: DataFrame, components: DataFrame, candidates: DataFrame
             codes, owner = lists.flatten().to_numpy(), np.repeat(np.arange(own.num_rows), np.asarray(lists.value_lengths()))
             order = np.argsort(codes, kind="stable")
             codes, owner = codes[order], owner[order]
-            sizes, names = own["n"].to_numpy(), own["class"].to_numpy()
-            for name, n, wanted in zip(tried["class"].to_pylist(), tried["n"].to_pylist(), tried["codes"], strict=True):
+            sizes, names, components = (own[c].to_numpy() for c in ("n", "class", "component"))
+            for name, component, n, wanted in zip(*(tried[c].to_pylist() for c in ("class", "component", "n")), tried["codes"], strict=True):
                 wanted = wanted.values.to_numpy()
                 low, high = np.searchsorted(codes, wanted, "left"), np.searchsorted(codes, wanted, "right")
                 count = high - low
                 at = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
                 both = np.bincount(owner[at], minlength=len(names))
-                linked = np.flatnonzero(100 * both >= percent * (n + sizes - both))[:1]  # one link joins the components
+                linked = np.flatnonzero((100 * both >= percent * (n + sizes - both)) & (components != component))
+                linked = linked[np.unique(components[linked], return_index=True)[1]]  # one link joins two components
                 found[0].extend([name] * len(linked))
                 found[1].extend(names[linked].tolist())
         return pa.table({"a": pa.array(found[0], pa.int64()), "b": pa.array(found[1], pa.int64())})
 
-    blocked = (members.select(columns).groupBy("target", "block")
-               .cogroup(probes.groupBy("target", "block")).applyInArrow(compare, "a long, b long"))
-    return one_by_one.unionByName(blocked)
+    cell = ["target", "row", "column"]
+    return members.groupBy(cell).cogroup(tried.groupBy(cell)).applyInArrow(compare, "a long, b long")
 
 
 def similar_groups(documents: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:

@@ -101,21 +101,44 @@ def naive_sets(texts):
     return found
 
 
-def test_similar_groups_equal_all_pairs(documents, empty):
-    rows = documents.filter("doc_id is not null").dropDuplicates(["doc_id"])
-    ids, texts = zip(*[(r.doc_id, r.text) for r in rows.collect()], strict=True)
+def naive_groups(ids, texts):
+    """Set size and smallest connected id of every document, by comparing all pairs."""
     sets, group = naive_sets(texts), dict(zip(ids, ids, strict=True))
     for a, b in combinations(range(len(ids)), 2):
         both = len(sets[a] & sets[b])
         if both and 100 * both >= 75 * (len(sets[a]) + len(sets[b]) - both):
             old, new = sorted((group[ids[a]], group[ids[b]]), reverse=True)
             group = {k: new if v == old else v for k, v in group.items()}
+    return {i: (len(s), group[i]) for i, s in zip(ids, sets, strict=True)}
+
+
+def test_similar_groups_equal_all_pairs(documents, empty):
+    rows = documents.filter("doc_id is not null").dropDuplicates(["doc_id"])
+    ids, texts = zip(*[(r.doc_id, r.text) for r in rows.collect()], strict=True)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar.similar_groups(rows).collect()}
-    assert got == {i: (len(s), group[i]) for i, s in zip(ids, sets, strict=True)}
+    assert got == naive_groups(ids, texts)
     assert similar.similar_groups(documents).count() == documents.count()
     assert similar.similar_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize("block", [7, 2000])
+def test_similar_groups_among_many_texts_around_the_threshold(spark, monkeypatch, block):
+    monkeypatch.setattr(similar, "BLOCK_CLASSES", block)
+    draw = random.Random(5)
+    rows = []
+    for family in range(4):
+        base = [f"w{family}x{k}" for k in range(100)]
+        for member in range(50):
+            words = list(base)
+            for place in draw.sample(range(100), draw.choice([1, 2, 3, 4, 5]) if family else 5):
+                words[place] = f"v{family}x{member}x{place}"
+            rows.append((len(rows), " ".join(words)))
+    expected = naive_groups(*zip(*rows, strict=True))
+    got = similar.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected
+    assert 4 < len({group for _, group in expected.values()}) < len(rows)
+
+
 def test_word_hashes_do_not_depend_on_the_batch():
     texts = [prose(k, 40) for k in range(5)]
     whole, first = shingle_sets(words_of(pa.array(texts)))
