@@ -28,8 +28,8 @@ LONGEST_SHARED = 64
 
 
 @cache
-def vocabulary(path: str) -> tuple[dict[str, float], int]:
-    """Log probability of every piece, and the length of the longest one.
+def vocabulary(path: str) -> dict[str, float]:
+    """Log probability of every piece.
 
     The vocabulary file ranks its pieces by frequency; by Zipf's law the
     probability of rank r is in proportion to 1 / (r + 2.7).
@@ -40,14 +40,14 @@ def vocabulary(path: str) -> tuple[dict[str, float], int]:
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())
               if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
     total = math.log(sum(1 / (r + 2.7) for r in range(len(pieces))))
-    return {p: -math.log(r + 2.7) - total for r, p in enumerate(pieces)}, max(map(len, pieces))
+    return {p: -math.log(r + 2.7) - total for r, p in enumerate(pieces)}
 
 
 class PrefixTrie:
     """Best score and token count of every prefix seen so far."""
 
-    def __init__(self, pieces: dict[str, float], longest: int):
-        self.pieces, self.longest = pieces, longest
+    def __init__(self, pieces: dict[str, float]):
+        self.endings: dict[str, float | None] = {p[k:]: None for p in pieces for k in range(1, len(p))} | pieces
         self.byte_score = min(pieces.values()) - 2
         self.clear()
 
@@ -58,13 +58,17 @@ class PrefixTrie:
     def solve(self, word: str, end: int, path: list[tuple]) -> tuple[float, int]:
         """Best score and fewest tokens of ``word[:end]``, given those of the shorter prefixes.
 
-        A character that no piece covers takes one token per byte.
+        A character that no piece covers takes one token per byte.  Pieces that end
+        here are tried from the shortest on, until no piece has such an ending.
         """
         before = path[end - 1]
         n = len(word[end - 1].encode("utf-8", "surrogatepass"))
         best, count = before[0] + n * self.byte_score, before[1] + n
-        for start in range(max(0, end - self.longest), end):
-            value = self.pieces.get(word[start:end])
+        for start in range(end - 1, -1, -1):
+            ending = word[start:end]
+            if ending not in self.endings:
+                break
+            value = self.endings[ending]
             if value is not None:
                 score, tokens = path[start][0] + value, path[start][1] + 1
                 if score > best or (score == best and tokens < count):
@@ -94,7 +98,7 @@ def count_tokens(documents: DataFrame, model_file: str) -> DataFrame:
     up per document, so nothing is shuffled.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = PrefixTrie(*vocabulary(model_file))
+        trie = PrefixTrie(vocabulary(model_file))
         known: dict[int, int] = {}
         for batch in text_slices(batches):
             words = words_of(batch.column(1))

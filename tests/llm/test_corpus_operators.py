@@ -175,8 +175,8 @@ def test_quality_rules_equal_plain_counts(documents, empty):
 
 
 def test_token_counts_equal_full_search(documents, empty):
-    pieces, longest = unigram.vocabulary(tokenizer_file("piece_bpe_32k.model"))
-    trie = unigram.PrefixTrie(pieces, longest)
+    pieces = unigram.vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    trie = unigram.PrefixTrie(pieces)
     for word in ["hello", "unbelievable", "zzzqj", "漢字", "\U0001f600", "he", "help", ""]:
         best = [(0.0, 0)]
         for end in range(1, len(word) + 1):
