@@ -63,7 +63,10 @@ def _number_text(value: str, is_date: bool) -> str:
 
 
 def read_workbook(content: bytes) -> list[tuple[str, list[tuple[int, list[str | None]]]]]:
-    """[(sheet name, [(row number, cells...)])]; cells are positioned by column, gaps are None."""
+    """[(sheet name, [(row number, cells...)])]; cells are positioned by column, gaps are None.
+
+    A row or cell that does not state its place follows the one before it.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared = []
         if "xl/sharedStrings.xml" in zf.namelist():
@@ -78,9 +81,11 @@ def read_workbook(content: bytes) -> list[tuple[str, list[tuple[int, list[str |
             target = targets[sheet.get(f"{{{NS['r']}}}id")].lstrip("/")
             part = target if target.startswith("xl/") else f"xl/{target}"
             root = ET.fromstring(zf.read(part))
-            rows = []
+            rows, number = [], 0
             for row in root.iter(f"{{{NS['m']}}}row"):
+                number = int(row.get("r", number + 1))
                 cells: dict[int, str | None] = {}
+                column = -1
                 for c in row.iter(f"{{{NS['m']}}}c"):
                     kind, style = c.get("t", "n"), int(c.get("s", "0"))
                     v = c.find("m:v", NS)
@@ -96,9 +101,10 @@ def read_workbook(content: bytes) -> list[tuple[str, list[tuple[int, list[str |
                         val = _number_text(v.text, style in dates)
                     else:
                         val = None
-                    cells[_col_index(c.get("r"))] = val if val != "" else None
+                    column = _col_index(c.get("r")) if c.get("r") else column + 1
+                    cells[column] = val if val != "" else None
                 if cells:
                     width = max(cells) + 1
-                    rows.append((int(row.get("r")), [cells.get(i) for i in range(width)]))
+                    rows.append((number, [cells.get(i) for i in range(width)]))
             out.append((sheet.get("name"), rows))
         return out
