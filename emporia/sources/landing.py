@@ -77,7 +77,7 @@ def profile_csv_files(spark: SparkSession, folder: str) -> DataFrame:
 ARCHIVE_SCHEMA = "archive string, member string, size_bytes long, content binary"
 
 
-def _members(content: bytes, member: str | None) -> list[tuple[str, bytes]]:
+def _members(content: bytes, member: str | None) -> Iterator[tuple[str, bytes]]:
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         infos = [i for i in zf.infolist() if not i.is_dir()]
         if member is None:
@@ -88,7 +88,8 @@ def _members(content: bytes, member: str | None) -> list[tuple[str, bytes]]:
             wanted = exact[:1] or top[:1]
             if not wanted:
                 raise FileNotFoundError(f"member {member!r} not in archive")
-        return [(i.filename, zf.read(i)) for i in wanted]
+        for i in wanted:
+            yield i.filename, zf.read(i)
 
 
 def explode_archives(spark: SparkSession, path: str, member: str | None = None) -> DataFrame:
@@ -99,9 +100,8 @@ def explode_archives(spark: SparkSession, path: str, member: str | None = None)
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for archive, content in zip(batch["path"], batch["content"]):
-                rows = [(archive, name, len(data), data) for name, data in _members(bytes(content), member)]
-                if rows:
-                    yield pd.DataFrame(rows, columns=["archive", "member", "size_bytes", "content"])
+                for name, data in _members(content, member):
+                    yield pd.DataFrame([(archive, name, len(data), data)], columns=["archive", "member", "size_bytes", "content"])
 
     return archives.mapInPandas(unpack, ARCHIVE_SCHEMA)
 
@@ -126,18 +126,18 @@ def explode_workbooks(spark: SparkSession, path: str) -> DataFrame:
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for file, content in zip(batch["path"], batch["content"]):
-                rows = []
                 for sheet, table in read_workbook(bytes(content)):
                     if not table:
                         continue
+                    rows = []
                     header_row, header = table[0]
                     width = len(header)
                     for r, cells in table[1:]:
                         aligned = (cells + [None] * width)[:width]
                         if any(c is not None for c in aligned):
                             rows.append((file, sheet_table_name(sheet), r - header_row, aligned))
-                if rows:
-                    yield pd.DataFrame(rows, columns=["file", "sheet", "row_number", "cells"])
+                    if rows:
+                        yield pd.DataFrame(rows, columns=["file", "sheet", "row_number", "cells"])
 
     return books.mapInPandas(parse, WORKBOOK_SCHEMA)
 
