@@ -140,7 +140,10 @@ def rewritten(text: str) -> tuple[str, list[int], list[int]] | None:
 
 
 def disguised_spans(text: str, known: list[Span]) -> list[Span]:
-    """Identifiers that show only after rewriting, as source spans that overlap none ``known`` of their kind."""
+    """Identifiers that show only after rewriting, as source spans.
+
+    One that a ``known`` span of its kind covers wholly is left out; one that reaches further is kept beside it.
+    """
     found = []
     if not hints(text):
         return found
@@ -153,7 +156,7 @@ def disguised_spans(text: str, known: list[Span]) -> list[Span]:
                 new, first, last = result
                 found += [(start + first[a], kind, start + last[b - 1]) for a, kind, b in plain_spans(new)]
         start += len(line) + 1
-    return [s for s in found if not any(s[1] == k[1] and s[0] < k[2] and k[0] < s[2] for k in known)]
+    return [s for s in found if not any(s[1] == k[1] and k[0] <= s[0] and s[2] <= k[2] for k in known)]
 
 
 def joined(spans: list[Span]) -> str:

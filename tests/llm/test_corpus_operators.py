@@ -211,6 +211,12 @@ def test_personal_data_maps_back_to_the_source(text, found):
     assert [g for g in got if g in found] == found and (found or not got)
 
 
+@pytest.mark.parametrize("address", [  # invented addresses, each with a part that looks like a whole one
+    "jоhn@example.com", "john (dot) smith@example.com", "jane@mail.example (dot) com"])
+def test_partly_disguised_addresses_are_masked_whole(address):
+    assert personal.masked(f"to {address}, now") == "to [email], now"
+
+
 def test_masking_keeps_rows_and_columns(spark, documents):
     assert personal.masked("to a@b.co or +1 555 010 9999") == "to [email] or [phone]"
     masked = personal.mask_personal_data(documents)
