@@ -75,67 +75,83 @@ SPELLED = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four":
 _number = "(?:" + "|".join(SPELLED) + ")"
 _at = r"\s*(?:\(\s*(?:at|@)\s*\)|\[\s*(?:at|@)\s*\]|\{\s*(?:at|@)\s*\}|<\s*(?:at|@)\s*>)\s*"
 _dot = r"\s*(?:\(\s*(?:dot|\.)\s*\)|\[\s*(?:dot|\.)\s*\]|\{\s*(?:dot|\.)\s*\}|<\s*(?:dot|\.)\s*>)\s*"
-#: Common last parts of host names; "at" and "dot" as plain words count only before one of them.
-ENDINGS = "com|org|net|edu|gov|info|biz|io|co|uk|de|fr|es|it|nl|eu|us|ca|au|in|br|jp|cn|ru|ch|at|be|pl|se|test|example"
-#: A disguised part and what it stands for; the names say how to rewrite it.
+_gap = r"[^\S\n]{1,3}"
+#: "at" and "dot" as plain words, unless they speak of a dot ("at the dot", "a dot on the wall").
+_at_word = rf"{_gap}at{_gap}(?!(?:the|an?|this|that|each|every|any|some|polka){_gap}dot\b)"
+_dot_word = rf"{_gap}dot{_gap}(?!(?:and|or|on|of|the|an?|was|are|were|with|for|from|which|that|when|where)\b(?!-|\.|{_gap}dot\b))"
+_any_at = rf"(?:@|{_at}|(?P<word>{_at_word}))"
+_any_dot = rf"(?:\.(?!(?-i:[A-Z][a-z]))|{_dot}|{_dot_word})"
+_local = r"[a-z0-9._%+-]"
+_label = r"[a-z0-9-]++"
+#: A disguised part and what it stands for; the names say how to rewrite it.  In an address every
+#: separator may be plain or disguised; what another "at" follows is a name and not a host.
 DISGUISES = re.compile(
-    rf"(?P<at>{_at})|(?P<dot>{_dot})"
-    r"|(?P<words>(?<![^\s])[\w.+-]{1,64} at [\w-]{1,64}(?: dot [\w-]{1,64}){0,4} dot (?:" + ENDINGS + r")(?!\w))"
-    rf"|(?P<digits>(?:\bplus[ -])?\b{_number}(?:(?:[ -]|[ -]dot[ -]){_number}){{3,}}\b)"
-    r"|(?P<wide>[！-～])", re.IGNORECASE)
+    rf"(?P<address>(?<!{_local}){_local}++(?:(?:{_dot}|{_dot_word}){_local}++){{0,8}}{_any_at}"
+    rf"(?!{_number}(?:{_any_dot}{_number}){{3}}\b)(?>{_label}(?:{_any_dot}{_label})+)(?<=[a-z]{{2}})(?!@|{_at}|{_at_word}))"
+    rf"|(?P<at>{_at})|(?P<dot>{_dot})"
+    rf"|(?P<digits>(?:\bplus[ -])?\b{_number}(?:(?:[ -]|[ -]dot[ -]){_number}){{3,}}\b)", re.IGNORECASE)
+SEPARATORS = re.compile(rf"(?P<at>{_at}|{_gap}at{_gap})|(?P<dot>{_dot}|{_gap}dot{_gap})", re.IGNORECASE)
+#: Words before "at" that lead to a place on the web ("visit us at example.com") rather than name a mailbox.
+LEADING = frozenset(
+    "i me you he him she her it we us they them this that these those here there is are was were be been and or now more "
+    "look looks looked looking visit visited find found see seen read available online live located hosted website".split())
+AT_HOST = re.compile(r"\sat\s+[a-z0-9-]+\.[a-z0-9]")
 BRACKETS = re.compile(r"[(\[{<]\s*(?:at|@|dot|\.)\s*[)\]}>]", re.IGNORECASE)
 NUMBERS = re.compile(rf"\b{_number}[ -]{_number}\b")
 #: Characters that stand for ASCII ones: look-alikes, full-width forms and the decimal digits of all scripts.
-ODD = frozenset(LOOK_ALIKES) | {c for c in map(chr, range(0x100, 0x20000)) if c.isdecimal() or "！" <= c <= "～"}
+PLAIN_FORMS = str.maketrans(
+    {c: str(unicodedata.digit(c)) for c in map(chr, range(0x100, 0x20000)) if c.isdecimal()}
+    | {chr(c): chr(c - 0xFEE0) for c in range(ord("！"), ord("～") + 1)} | LOOK_ALIKES)
+ODD = frozenset(map(chr, PLAIN_FORMS))
 
 
 def hints(text: str) -> bool:
     """Whether a disguise is possible; cheap, as nearly all texts have none."""
     low = text.lower()
-    return ("dot" in low or ("(" in low or "[" in low or "{" in low or "<" in low) and BRACKETS.search(low) is not None
+    return ("dot" in low or " at " in low and AT_HOST.search(low) is not None
+            or ("(" in low or "[" in low or "{" in low or "<" in low) and BRACKETS.search(low) is not None
             or sum(low.count(w) for w in SPELLED) >= 4 and NUMBERS.search(low) is not None
             or not text.isascii() and not ODD.isdisjoint(text))
 
 
 def word_parts(text: str, start: int) -> Iterator[tuple[str, int, int]]:
-    """Rewrite ``name at host dot org`` and spelled digits, word by word, as (output, start, end)."""
-    for word in re.finditer(r"[^\s-]+|[\s-]+", text):
+    """Rewrite spelled digits, word by word, as (output, start, end)."""
+    for word in re.finditer(r"[^\s-]+", text):
         low = word[0].lower()
-        new = {"at": "@", "dot": ".", "plus": "+"}.get(low, SPELLED.get(low, "" if low.strip(" -\t\n") == "" else word[0]))
-        if len(new) == len(word[0]) and new == word[0]:
-            yield from ((c, start + word.start() + k, start + word.start() + k + 1) for k, c in enumerate(new))
-        elif new:
-            yield new, start + word.start(), start + word.end()
+        yield {"dot": ".", "plus": "+"}.get(low) or SPELLED[low], start + word.start(), start + word.end()
+
+
+def address_parts(text: str, start: int) -> Iterator[tuple[str, int, int]]:
+    """Rewrite the separators of an address, as (output, start, end)."""
+    done = 0
+    for m in SEPARATORS.finditer(text):
+        yield from ((text[k], start + k, start + k + 1) for k in range(done, m.start()))
+        yield "@" if m.lastgroup == "at" else ".", start + m.start(), start + m.end()
+        done = m.end()
+    yield from ((text[k], start + k, start + k + 1) for k in range(done, len(text)))
 
 
 def rewritten(text: str) -> tuple[str, list[int], list[int]] | None:
     """The text without disguises, and the source start and end of each of its characters; None if it has none."""
     parts: list[tuple[str, int, int]] = []
-    done, changed = 0, False
-
-    def plain(stop: int) -> None:
-        nonlocal changed
-        for k in range(done, stop):
-            c = text[k]
-            if c > "\x7f":
-                new = LOOK_ALIKES.get(c) or (str(unicodedata.digit(c)) if c.isdigit() and c.isdecimal() else c)
-                changed |= new != c
-                c = new
-            parts.append((c, k, k + 1))
-
-    for m in DISGUISES.finditer(text):
-        plain(m.start())
-        kind, (start, end) = m.lastgroup, m.span()
-        if kind in ("at", "dot"):
-            parts.append(("@" if kind == "at" else ".", start, end))
-        elif kind == "wide":
-            parts.append((chr(ord(m[0]) - 0xFEE0), start, end))
-        else:
+    # Characters change one for one, so places stay and disguises of several sorts may be mixed.
+    flat = text if text.isascii() else text.translate(PLAIN_FORMS)
+    done, changed = 0, flat != text
+    for m in DISGUISES.finditer(flat):
+        start, end = m.span()
+        if m["word"] and flat[start: m.start("word")].lower() in LEADING and len(SEPARATORS.findall(m[0])) == 1:
+            continue
+        parts.extend((flat[k], k, k + 1) for k in range(done, start))
+        if m["address"]:
+            parts.extend(address_parts(m[0], start))
+        elif m["digits"]:
             parts.extend(word_parts(m[0], start))
+        else:
+            parts.append(("@" if m["at"] else ".", start, end))
         done, changed = end, True
-    plain(len(text))
     if not changed:
         return None
+    parts.extend((flat[k], k, k + 1) for k in range(done, len(flat)))
     return "".join(p[0] for p in parts), [p[1] for p in parts], [p[2] for p in parts]
 
 

@@ -202,6 +202,13 @@ def test_token_counts_equal_full_search(documents, empty):
     ("write jane at example dot org today", ["email:jane at example dot org"]),
     ("jаne@exаmple.com", ["email:jаne@exаmple.com"]),
     ("call plus one five five five zero one zero nine nine nine nine ok", ["phone:plus one five five five zero one zero nine nine nine nine"]),
+    ("mail jane at gmail.com", ["email:jane at gmail.com"]),
+    ("mail jane@gmail dot com", ["email:jane@gmail dot com"]),
+    ("(jane at example dot dev)", ["email:jane at example dot dev"]),
+    ("me at john dot smith at mail.example dot mx.", ["email:john dot smith at mail.example dot mx"]),
+    ("jаne＠example dot com", ["email:jаne＠example dot com"]),
+    ("host at 10 (dot) 0 (dot) 0 (dot) 1", ["ip:10 (dot) 0 (dot) 0 (dot) 1"]),
+    ("visit us at example.com", []), ("good at math.But he looked at polka dot dresses", []),
     ("look at the dot on one two three", []), ("", []), ("@" * 50, []), ("１０.０.０.１", ["ip:１０.０.０.１"]),
 ])
 def test_personal_data_maps_back_to_the_source(text, found):
