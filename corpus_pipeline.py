@@ -49,8 +49,8 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences, one row per piece."""
-    return pack_pieces(token_pieces(docs, SEQUENCE_TOKENS, tokenizer_file()), SEQUENCE_TOKENS)
+    """Tokenize the documents and pack them into training sequences, one row per piece with its token ids."""
+    return pack_pieces(token_pieces(docs, SEQUENCE_TOKENS, tokenizer_file(), keep_ids=True), SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from emporia.llm.packing import END_ID
+from emporia.llm.tokens import encode, tokenizer_file
 
 
 def test_stages_keep_clean_documents(spark, sf_small):
@@ -16,3 +18,7 @@ def test_stages_keep_clean_documents(spark, sf_small):
     assert counts == sorted(counts, reverse=True) and counts[-1] > 0.5 * counts[0]
     packed = corpus_pipeline.run(spark, folder)
     assert packed.select("doc_id").distinct().count() == counts[-1]
+    ids = {}
+    for r in packed.orderBy("doc_id", "start").collect():
+        ids.setdefault(r.doc_id, []).extend(r.ids)
+    assert ids == {r.doc_id: [*encode(r.text or "", tokenizer_file()).tolist(), END_ID] for r in docs.collect()}
