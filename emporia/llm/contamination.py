@@ -9,6 +9,7 @@ block, where it lies, and each hit is verified along its alignment.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,10 @@ from emporia.llm.words import BASE, LETTERS, mix, words_of
 
 #: 1: the position counts, 0: it is ignored.
 MASKS = ("11111111", "1101100111", "1110010111", "1011010011101")
+#: Seeds for the first words of items too short for these: window, parts it is cut into, and parts ignored at a time.
+#: Some seed of a window holds whichever words are replaced, up to the fifth that ``enough`` allows.
+SHORT_WINDOWS = ((1, 1, 0), (2, 1, 0), (3, 1, 0), (4, 1, 0), (5, 5, 1), (6, 6, 1), (8, 4, 1), (10, 5, 2))
+SHORT_WORDS = 15
 #: UTF-8 bytes of test items in one broadcast block; its index takes about 25 times as much memory.
 BLOCK_BYTES = 2 << 20
 FILTER_BITS = 22
@@ -35,10 +40,20 @@ def seed_hashes(hashes: np.ndarray, mask: str, number: int) -> np.ndarray:
     return mix(total)
 
 
-def masks_for(lengths: np.ndarray) -> list[str]:
-    """The spaced masks, and a solid one for each length of items too short for them."""
-    least = min(map(len, MASKS))
-    return [*MASKS, *("1" * int(n) for n in np.unique(lengths[(lengths > 0) & (lengths < least)]))]
+def enough(length: int) -> int:
+    """Equal words that make an item of ``length`` words count as a whole: four in five."""
+    return -(-4 * length // 5)
+
+
+def masks_for(lengths: np.ndarray) -> list[tuple[str, int, int]]:
+    """Masks with the item lengths they are for, from and below; those of short windows only where such items exist."""
+    masks = [(mask, len(mask), np.iinfo(np.int64).max) for mask in MASKS]
+    ends = [window for window, _, _ in SHORT_WINDOWS[1:]] + [SHORT_WORDS]
+    for (window, parts, ignored), end in zip(SHORT_WINDOWS, ends, strict=True):
+        if np.any((lengths >= window) & (lengths < end)):
+            masks += [("".join("0" if k * parts // window in left_out else "1" for k in range(window)), window, end)
+                      for left_out in combinations(range(parts), ignored)]
+    return masks
 
 
 def index_items(items: pa.Table) -> dict:
@@ -46,13 +61,13 @@ def index_items(items: pa.Table) -> dict:
     words = words_of(items["text"], lower=True, classes=LETTERS)
     lengths, owner = np.diff(words.first), words.document()
     masks = masks_for(lengths)
-    least = min(map(len, MASKS))
     seeds, places = [], []
-    for number, mask in enumerate(masks):
+    for number, (mask, low, high) in enumerate(masks):
         found = seed_hashes(words.hashes, mask, number)
         own = owner[: len(found)] == owner[len(mask) - 1:][: len(found)]
-        if len(mask) < least:
-            own &= lengths[owner[: len(found)]] == len(mask)
+        if high <= SHORT_WORDS:
+            size = lengths[owner[: len(found)]]
+            own &= (size >= low) & (size < high) & (np.arange(len(found)) == words.first[owner[: len(found)]])
         at = np.flatnonzero(own)
         seeds.append(found[at])
         places.append(at)
@@ -62,7 +77,7 @@ def index_items(items: pa.Table) -> dict:
     table = np.zeros(1 << FILTER_BITS, bool)
     table[seed >> np.uint64(64 - FILTER_BITS)] = True
     return {"ids": items["item_id"].to_pylist(), "hashes": words.hashes, "first": words.first, "owner": owner,
-            "masks": masks, "seed": seed, "place": place, "table": table}
+            "masks": [mask for mask, _, _ in masks], "seed": seed, "place": place, "table": table}
 
 
 def best_run(same: np.ndarray) -> tuple[int, int, int]:
@@ -96,7 +111,10 @@ def overlaps(texts: pa.Array, index: dict, least: int) -> list[tuple[int, int, i
         low, high = max(start, words.first[document]), min(start + length, words.first[document + 1])
         same = words.hashes[low:high] == index["hashes"][begin + low - start: begin + high - start]
         a, b, equal = best_run(same)
-        if equal >= min(least, length):
+        if equal < min(least, length) and same.sum() >= enough(int(length)):
+            at = np.flatnonzero(same)
+            a, b, equal = int(at[0]), int(at[-1]) + 1, len(at)
+        if equal >= min(least, enough(int(length))):
             best[document, item] = max(best.get((document, item), (0, 0, 0)), (equal, int(a - b), -int(low + a - words.first[document])))
     return [(d, i, -first, -span, equal) for (d, i), (equal, span, first) in sorted(best.items())]
 
@@ -105,8 +123,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, least: int =
     """Pairs of documents and benchmark items that share a passage, with its place and length in words.
 
     Words are compared without case and punctuation.  A pair counts when at least
-    ``least`` words agree along one alignment (or the whole item, if shorter),
-    where up to a third of the words between may be replaced.  Null and empty
+    ``least`` words agree along one alignment, where up to a third of the words
+    between may be replaced, or four in five words of the whole item.  Null and empty
     texts match nothing; repeated documents or items are each reported.  The
     benchmark may have any size: it is read in blocks, each scanning the documents.
     """

@@ -159,6 +159,18 @@ def test_contamination_survives_substitutions(spark, documents, empty):
     assert contamination.find_contamination(empty, benchmark).count() == 0
 
 
+def test_short_items_are_found_with_any_fifth_of_their_words_replaced():
+    for length in range(1, 15):
+        item = [f"w{k}" for k in range(length)]
+        texts = []
+        for places in combinations(range(length), length // 5):
+            texts.append(" ".join(["before", *("other" if k in places else w for k, w in enumerate(item)), "after"]))
+        too_many = " ".join("other" if k <= length // 5 else w for k, w in enumerate(item))
+        index = contamination.index_items(pa.table({"item_id": [7], "text": [" ".join(item)]}))
+        rows = contamination.overlaps(pa.array([*texts, too_many]), index, 12)
+        assert [(r[0], r[4]) for r in rows] == [(k, length - length // 5) for k in range(len(texts))]
+
+
 def test_quality_rules_equal_plain_counts(documents, empty):
     texts = {r.doc_id: r.text or "" for r in documents.collect()}
     for r in rules.apply_rules(documents).collect():
