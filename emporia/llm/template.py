@@ -31,6 +31,8 @@ AROUND_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar|footer|masthead|"
     r"comments?|disqus|respons\w*|cookies?|consent|notice|popup|modal|newsletter|subscri\w*|share|sharing|social|"
     r"related|recommend\w*|widget|login|signup|search|contentinfo|complementary|navigation|header)(?:$|[\s_-])", re.IGNORECASE)
+#: Names of parts that hold articles of their own, such as comments or teasers; a layout's name only mentions them ("no-sidebar").
+OTHER_ARTICLES = re.compile(r"(?:^|\s)(?:comments?|disqus|related|recommend\w*|sidebar|widget|ads?|promo\w*|sponsor\w*|footer)(?:$|[\s_-])", re.IGNORECASE)
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
@@ -54,10 +56,13 @@ def blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, with character references decoded and white space collapsed.
 
     Unclosed and misnested tags are tolerated: an end tag closes the nearest open
-    element of its name, and is ignored without one.
+    element of its name, and is ignored without one.  Names mark no part around an
+    article if the element is or holds the article.
     """
     found: list[Block] = []
-    open_tags: list[tuple[str, str, bool, bool]] = []  # tag, path, in article, around it
+    open_tags: list[tuple[str, str, bool, bool, int]] = []  # tag, path, in article, around it, nearest of the named
+    named: list[list[int]] = []  # the next one outside, what it must hold to count as layout, and holds: 1 an article, 2 the main part
+    nearest: list[int] = []  # of every block
     parts: list[str] = []
     at = 0
 
@@ -65,8 +70,9 @@ def blocks(page: str) -> list[Block]:
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
         parts.clear()
         if text:
-            _, path, article, around = open_tags[-1] if open_tags else ("", "", False, False)
+            _, path, article, around, name = open_tags[-1] if open_tags else ("", "", False, False, -1)
             found.append(Block(text, path, article, around))
+            nearest.append(name)
 
     while True:
         m = TOKEN.search(page, at)
@@ -91,13 +97,26 @@ def blocks(page: str) -> list[Block]:
         elif tag not in VOID and tag not in INLINE:
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and open_tags and open_tags[-1][0] == tag:
                 open_tags.pop()
-            _, path, article, around = open_tags[-1] if open_tags else ("", "", False, False)
+            _, path, article, around, name = open_tags[-1] if open_tags else ("", "", False, False, -1)
             names = " ".join("".join(x) for x in NAMES.findall(m[3]))
             inside = article or tag in ARTICLE
-            out = around or (tag in AROUND and not (tag == "header" and article)) or bool(names and AROUND_NAMES.search(names))
-            open_tags.append((tag, f"{path}/{tag}" if len(open_tags) < 50 else path, inside, out))
+            out = around or (tag in AROUND and not (tag == "header" and article))
+            if tag in ARTICLE:
+                holder, holds = name, 2 if tag == "main" else 1
+                while holder >= 0 and named[holder][2] < holds:
+                    named[holder][2] = holds
+                    holder = named[holder][0]
+            elif tag not in ("html", "body") and names and AROUND_NAMES.search(names):
+                named.append([name, 2 if OTHER_ARTICLES.search(names) else 1, 0])
+                name = len(named) - 1
+            open_tags.append((tag, f"{path}/{tag}" if len(open_tags) < 50 else path, inside, out, name))
     flush()
-    return found
+    apart: list[bool] = []
+    for outside, least, holds in named:
+        apart.append(holds < least or outside >= 0 and apart[outside])
+    marked = [b._replace(around=True) if name >= 0 and apart[name] else b for b, name in zip(found, nearest, strict=True)]
+    # Names that leave nothing of a page are wrong about its article.
+    return marked if any(not b.around for b in marked) else [b if b.article else m for b, m in zip(found, marked, strict=True)]
 
 
 def token_hashes(found: list[Block]) -> list[int]:

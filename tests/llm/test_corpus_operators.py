@@ -256,6 +256,17 @@ def test_main_text_leaves_the_template_out(spark):
     assert got == {k: f"Story & {k} goes\non bold {k}" for k in range(8)} | {20: "", 21: "", 22: "Head\nText", 23: "plain < text"}
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='single no-sidebar'><p>Text</p><div class=sidebar>more</div>",
+    "<body><article class='post search-result'><p>Text</p></article>",
+    "<div class='layout has-sidebar'><div>Title</div><main id=search><p>Text</p></main><div class=sidebar>more</div></div>",
+    "<div class='page no-comments'><article><p>Text</p></article><ol class=comment-list><li><article>meh</article></ol></div>",
+    "<div class='comments-open'><article><p>Text</p></article></div>",
+])
+def test_names_of_the_layout_do_not_hide_the_article(page):
+    assert template.slot_text(page, set()) == "Text"
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Good prose, bad lists, and insults of growing number, with labels."""
