@@ -132,10 +132,10 @@ def host_of(url: Column) -> Column:
 
 
 def page_tokens(pages: DataFrame) -> DataFrame:
-    """(host, token, times, page) for every distinct token of every page."""
+    """(host, token, times, page) for every distinct token of every page, without those in a marked article."""
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
-            found = [np.unique(np.array(token_hashes(blocks(page or "")), np.int64), return_counts=True) for page in batch.column(2).to_pylist()]
+            found = [np.unique(np.array(token_hashes([b for b in blocks(page or "") if not b.article]), np.int64), return_counts=True) for page in batch.column(2).to_pylist()]
             owner = pa.array(np.repeat(np.arange(len(found)), [len(t) for t, _ in found]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(owner), batch.column(1).take(owner),
@@ -163,15 +163,12 @@ def slot_text(page: str, template: set[int]) -> str:
     """Text of the page's content slots, one line per block.
 
     Blocks of the template and of parts around the article are left out.  If the
-    page marks its article, only that counts.  An article that is all template
-    (a host repeating one article) is content.
+    page marks its article, only that counts, and all of it: a host may serve many
+    near copies of one article.
     """
-    found = blocks(page)
-    content = [(b, t) for b, t in zip(found, token_hashes(found) if template else [0] * len(found), strict=True) if not b.around]
-    if any(b.article for b, _ in content):
-        content = [(b, t) for b, t in content if b.article]
-    own = [b.text for b, t in content if t not in template]
-    return "\n".join(own or [b.text for b, _ in content if b.article])
+    content = [b for b in blocks(page) if not b.around]
+    article = [b.text for b in content if b.article]
+    return "\n".join(article or [b.text for b, t in zip(content, token_hashes(content), strict=True) if t not in template])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

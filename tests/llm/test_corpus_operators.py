@@ -256,6 +256,12 @@ def test_main_text_leaves_the_template_out(spark):
     assert got == {k: f"Story & {k} goes\non bold {k}" for k in range(8)} | {20: "", 21: "", 22: "Head\nText", 23: "plain < text"}
 
 
+def test_near_copies_of_an_article_are_returned_whole(spark):
+    pages = [(k, f"http://one.example/{k}", PAGE.format(f"<article><h1>Part {k}</h1><p>Same</p><p>Again</p></article>")) for k in range(8)]
+    got = template.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {k: f"Part {k}\nSame\nAgain" for k in range(8)}
+
+
 @pytest.mark.parametrize("page", [
     "<body class='single no-sidebar'><p>Text</p><div class=sidebar>more</div>",
     "<body><article class='post search-result'><p>Text</p></article>",
