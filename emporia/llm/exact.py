@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from emporia.llm.storage import staged
 from emporia.session import checkpoint_root
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; without space set aside in advance, which many small partitions would mostly leave unused.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 #: Up to so many digests, of 16 bytes or so each, are sent to every task to pick out the texts to compare.
 SENT_DIGESTS = 500_000
 
@@ -33,8 +37,9 @@ def located(rows: DataFrame, digest_bytes: int) -> DataFrame:
 def remember(spark: SparkSession, path: str, state: str, digest_bytes: int) -> DataFrame:
     """Add the files of ``path`` that ``state`` has not seen yet; returns every digest with its count and the row that stays."""
     session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = "spark.sql.shuffle.partitions"
+    for key, value in (STATE_CONF | {partitions: spark.conf.get(partitions)}).items():
+        session.conf.set(key, value)
     # As a pattern, the path may name one file as well as a folder.
     files = session.readStream.schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[{path[-1]}]")
     seen = (located(files, digest_bytes).groupBy("digest")
@@ -42,8 +47,11 @@ def remember(spark: SparkSession, path: str, state: str, digest_bytes: int) -> D
     query = (seen.writeStream.outputMode("update").format("noop").trigger(availableNow=True)
              .option("checkpointLocation", state).start())
     query.awaitTermination()
-    return (spark.read.format("statestore").load(state)
-            .select("key.digest", F.col("value.max").alias("stays"), F.col("value.count").alias("rows")))
+    known = (session.read.format("statestore").load(state)
+             .select("key.digest", F.col("value.max").alias("stays"), F.col("value.count").alias("rows")))
+    table = f"{checkpoint_root(spark)}/emporia-{uuid.uuid4().hex}"
+    known.write.parquet(table)
+    return spark.read.schema(known.schema).parquet(table)
 
 
 def shared_digests(texts: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -68,7 +76,7 @@ def deduplicate(spark: SparkSession, path: str, state: str | None = None, digest
     there.  Without one, a new folder in the checkpoint folder is used.  The state
     holds ``digest_bytes`` (1 to 32) of each text's digest.
     """
-    seen = staged(remember(spark, path, state or f"{checkpoint_root(spark)}/texts-{uuid.uuid4().hex}", digest_bytes))
+    seen = remember(spark, path, state or f"{checkpoint_root(spark)}/texts-{uuid.uuid4().hex}", digest_bytes)
     repeated = staged(seen.filter("rows > 1"))
     rows = located(spark.read.parquet(path), digest_bytes)
     shared = staged(shared_digests(rows, repeated))
