@@ -50,10 +50,19 @@ def _with_unknown(df: DataFrame, unknown: dict) -> DataFrame:
 
 # --------------------------------------------------------------------------- dimensions
 
-def dim_date(shop_orders: DataFrame, clickstream: DataFrame) -> DataFrame:
+def dated_times(shop_orders: DataFrame, clickstream: DataFrame) -> DataFrame:
+    """All times of orders and events, as ``t``."""
     order_times = shop_orders.select(F.explode(F.array(*[F.col(c) for c in ORDER_TIME_COLUMNS])).alias("t"))
-    event_times = parse_clickstream(clickstream).select(F.col("event_time").alias("t"))
-    span = (order_times.unionByName(event_times).agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
+    return order_times.unionByName(parse_clickstream(clickstream).select(F.col("event_time").alias("t")))
+
+
+def dim_date(shop_orders: DataFrame, clickstream: DataFrame) -> DataFrame:
+    return calendar(dated_times(shop_orders, clickstream))
+
+
+def calendar(times: DataFrame) -> DataFrame:
+    """Every day of all years from the first to the last of ``t``, and the unknown day."""
+    span = (times.agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
             .select(F.make_date(F.year("lo"), F.lit(1), F.lit(1)).alias("lo"),
                     F.make_date(F.year("hi"), F.lit(12), F.lit(31)).alias("hi")))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("calendar_date"))
@@ -187,14 +196,23 @@ def dim_shipping_method(orders: DataFrame) -> DataFrame:
 
 def fact_order_line(order_lines: DataFrame, shop_orders: DataFrame, shoppers: DataFrame,
                     catalog_products: DataFrame, merchants: DataFrame, geo_points: DataFrame) -> DataFrame:
-    items = silver_order_items(order_lines, shop_orders)
-    orders = silver_orders(shop_orders, order_lines).select(
-        "order_id", "customer_id", "status", "purchase_date")
-    persons = keep_greatest(shoppers, ["customer_id"]).select("customer_id", "customer_unique_id")
-    geo = dim_customer(shoppers, shop_orders, geo_points).select(
-        F.col("customer_key").alias("customer_unique_id"), F.col("geography_key").alias("__geo"))
-    products = catalog_products.select("product_id", F.lit(True).alias("__p")).distinct()
-    sellers = merchants.select("seller_id", F.lit(True).alias("__s")).distinct()
+    orders = silver_orders(shop_orders, order_lines)
+    persons = keep_greatest(shoppers, ["customer_id"])
+    customers = dim_customer(shoppers, shop_orders, geo_points)
+    return order_line_facts(silver_order_items(order_lines, shop_orders), orders, persons, customers, catalog_products, merchants)
+
+
+def order_line_facts(items: DataFrame, orders: DataFrame, persons: DataFrame, customers: DataFrame,
+                     products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Cleansed order lines with the keys of their day, person, product and seller.
+
+    ``persons`` maps customer ids to persons, ``customers`` is the customer dimension.
+    """
+    orders = orders.select("order_id", "customer_id", "status", "purchase_date")
+    persons = persons.select("customer_id", "customer_unique_id")
+    geo = customers.select(F.col("customer_key").alias("customer_unique_id"), F.col("geography_key").alias("__geo"))
+    products = products.select("product_id", F.lit(True).alias("__p")).distinct()
+    sellers = sellers.select("seller_id", F.lit(True).alias("__s")).distinct()
     f = (items.join(orders, "order_id", "left").join(persons, "customer_id", "left")
          .join(geo, "customer_unique_id", "left")
          .join(products, "product_id", "left").join(sellers, "seller_id", "left"))

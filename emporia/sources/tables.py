@@ -7,6 +7,8 @@ under the lakehouse root; each layer is a database of the session catalog.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emporia.session import lakehouse_root
@@ -20,11 +22,19 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 class Lakehouse:
-    """Catalog tables grouped in layers under one root folder."""
+    """Catalog tables grouped in layers under one root folder.
+
+    ``prefix`` goes before every database name, so several lakehouses fit in one catalog.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, prefix: str = ""):
         self.spark = spark
         self.root = (root or lakehouse_root(spark)).rstrip("/")
+        self.prefix = prefix
+
+    def table(self, layer: str, name: str) -> str:
+        """The quoted name of a table in the catalog."""
+        return f"`{self.prefix}{layer}`.`{name}`"
 
     def layer_path(self, layer: str) -> str:
         return f"{self.root}/{layer}"
@@ -34,14 +44,14 @@ class Lakehouse:
 
     def ensure_layer(self, layer: str, comment: str | None = None) -> None:
         """Create the layer database once; rerunning changes nothing."""
-        ddl = f"CREATE DATABASE IF NOT EXISTS `{layer}`"
+        ddl = f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{layer}`"
         if comment:
             ddl += " COMMENT '" + comment.replace("'", "\\'") + "'"
         ddl += f" LOCATION '{self.layer_path(layer)}'"
         self.spark.sql(ddl)
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"`{layer}`.`{name}`")
+        return self.spark.catalog.tableExists(self.table(layer, name))
 
     def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite",
               partition_by: list[str] | None = None) -> str:
@@ -54,15 +64,46 @@ class Lakehouse:
         if mode not in SAVE_MODES:
             raise ValueError(f"unknown save mode {mode!r}")
         self.ensure_layer(layer)
-        table = f"`{layer}`.`{name}`"
-        writer = df.write.format("parquet").mode(mode).option("path", self.path(layer, name))
+        writer = df.write.format("parquet").mode(mode)
+        if mode != "append" or not self.exists(layer, name):  # rows are added where the table is, see swap
+            writer = writer.option("path", self.path(layer, name))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(table)
+        writer.saveAsTable(self.table(layer, name))
         return f"{layer}.{name}"
 
+    def version(self, df: DataFrame, layer: str, name: str) -> str:
+        """Write ``df`` to a new folder beside the table, which stays as it is; returns the folder."""
+        path = f"{self.path(layer, name)}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return path
+
+    def publish(self, layer: str, name: str, path: str) -> DataFrame:
+        """Point table ``layer.name`` to the Parquet files in ``path`` and return it.
+
+        With unchanged columns this is one step of the catalog: readers see the old
+        rows or the new ones.  Earlier folders stay, so a table can be pointed back.
+        """
+        self.ensure_layer(layer)
+        table = self.table(layer, name)
+        if self.exists(layer, name) and self.read(layer, name).schema == self.spark.read.parquet(path).schema:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")  # its files stay
+            self.spark.catalog.createTable(table, path=path, source="parquet")
+        self.spark.catalog.refreshTable(table)
+        return self.read(layer, name)
+
+    def swap(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Replace a table's rows at once, also by rows made from the table itself.
+
+        The new rows are complete in a folder of their own before the table points
+        there; a write that fails or is killed leaves the old rows in place.
+        """
+        return self.publish(layer, name, self.version(df, layer, name))
+
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.table(f"`{layer}`.`{name}`")
+        return self.spark.table(self.table(layer, name))
 
     def write_and_read(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite") -> DataFrame:
         """Write, then return the stored table: later steps read files, not lineage."""
