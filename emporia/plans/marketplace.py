@@ -113,7 +113,7 @@ def seller_scorecard(order_lines: DataFrame, shop_orders: DataFrame, order_revie
                     "avg_review_score", F.coalesce("__k", F.lit(False)).alias("known_seller")))
 
 
-def _kept_lines(order_lines, shop_orders, catalog_products, category_names) -> DataFrame:
+def kept_lines(order_lines, shop_orders, catalog_products, category_names) -> DataFrame:
     """Distinct lines of kept orders with purchase time, customer and category."""
     o = _orders(shop_orders).filter(_kept(F.col("status"))).select("order_id", "customer_id", "purchased_at")
     products = silver_products(catalog_products, category_names).select("product_id", "category")
@@ -122,7 +122,7 @@ def _kept_lines(order_lines, shop_orders, catalog_products, category_names) -> D
 
 
 def revenue_rollup(order_lines, shop_orders, shoppers, catalog_products, category_names) -> DataFrame:
-    lines = (_kept_lines(order_lines, shop_orders, catalog_products, category_names)
+    lines = (kept_lines(order_lines, shop_orders, catalog_products, category_names)
              .join(_customer_states(shoppers).select("customer_id", "state"), "customer_id", "left")
              .select(F.year("purchased_at").cast("int").alias("year"),
                      F.coalesce("state", F.lit(NONE_LABEL)).alias("state"), "category", "order_id", "line_total"))
@@ -135,7 +135,7 @@ def revenue_rollup(order_lines, shop_orders, shoppers, catalog_products, categor
 
 
 def category_sales_monthly(order_lines, shop_orders, catalog_products, category_names) -> DataFrame:
-    lines = _kept_lines(order_lines, shop_orders, catalog_products, category_names)
+    lines = kept_lines(order_lines, shop_orders, catalog_products, category_names)
     monthly = (lines.groupBy("category", F.trunc("purchased_at", "month").alias("__m"))
                .agg(F.sum("line_total").cast("decimal(18,2)").alias("revenue"), F.count(F.lit(1)).alias("items")))
     w = Window.partitionBy("category").orderBy("__m")
