@@ -73,9 +73,11 @@ LOOK_ALIKES = dict(zip("аеорсухіјѕһԁԛԝАВЕКМНОРСТУХІЈ
 SPELLED = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5",
            "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _number = "(?:" + "|".join(SPELLED) + ")"
-_at = r"\s*(?:\(\s*(?:at|@)\s*\)|\[\s*(?:at|@)\s*\]|\{\s*(?:at|@)\s*\}|<\s*(?:at|@)\s*>)\s*"
-_dot = r"\s*(?:\(\s*(?:dot|\.)\s*\)|\[\s*(?:dot|\.)\s*\]|\{\s*(?:dot|\.)\s*\}|<\s*(?:dot|\.)\s*>)\s*"
-_gap = r"[^\S\n]{1,3}"
+#: Searched in lines whose longer runs of white space were cut to two characters, see ``squeezed``.
+_space = r"\s{0,2}"
+_at = rf"{_space}(?:\({_space}(?:at|@){_space}\)|\[{_space}(?:at|@){_space}\]|\{{{_space}(?:at|@){_space}\}}|<{_space}(?:at|@){_space}>){_space}"
+_dot = rf"{_space}(?:\({_space}(?:dot|\.){_space}\)|\[{_space}(?:dot|\.){_space}\]|\{{{_space}(?:dot|\.){_space}\}}|<{_space}(?:dot|\.){_space}>){_space}"
+_gap = r"[^\S\n]{1,2}"
 #: "at" and "dot" as plain words, unless they speak of a dot ("at the dot", "a dot on the wall").
 _at_word = rf"{_gap}at{_gap}(?!(?:the|an?|this|that|each|every|any|some|polka){_gap}dot\b)"
 _dot_word = rf"{_gap}dot{_gap}(?!(?:and|or|on|of|the|an?|was|are|were|with|for|from|which|that|when|where)\b(?!-|\.|{_gap}dot\b))"
@@ -83,14 +85,17 @@ _any_at = rf"(?:@|{_at}|(?P<word>{_at_word}))"
 _any_dot = rf"(?:\.(?!(?-i:[A-Z][a-z]))|{_dot}|{_dot_word})"
 _local = r"[a-z0-9._%+-]"
 _label = r"[a-z0-9-]++"
-#: A disguised part and what it stands for; the names say how to rewrite it.  In an address every
-#: separator may be plain or disguised; what another "at" follows is a name and not a host.
+#: An address in three steps, so that each character is read a few times at most: its local part, in which every
+#: dot may be disguised, the at sign, and the host.  What another "at" follows is a name and not a host.
+LOCAL_PART = re.compile(rf"{_local}++(?:(?:{_dot}|{_dot_word}){_local}++)*+", re.IGNORECASE)
+AT_SIGN = re.compile(_any_at, re.IGNORECASE)
+HOST = re.compile(rf"(?!{_number}(?:{_any_dot}{_number}){{3}}\b)(?>{_label}(?:{_any_dot}{_label})+)(?<=[a-z]{{2}})(?!@|{_at}|{_at_word})", re.IGNORECASE)
+#: Other disguises and what they stand for; the names say how to rewrite them.
 DISGUISES = re.compile(
-    rf"(?P<address>(?<!{_local}){_local}++(?:(?:{_dot}|{_dot_word}){_local}++){{0,8}}{_any_at}"
-    rf"(?!{_number}(?:{_any_dot}{_number}){{3}}\b)(?>{_label}(?:{_any_dot}{_label})+)(?<=[a-z]{{2}})(?!@|{_at}|{_at_word}))"
-    rf"|(?P<at>{_at})|(?P<dot>{_dot})"
+    rf"(?P<at>{_at})|(?P<dot>{_dot})"
     rf"|(?P<digits>(?:\bplus[ -])?\b{_number}(?:(?:[ -]|[ -]dot[ -]){_number}){{3,}}\b)", re.IGNORECASE)
 SEPARATORS = re.compile(rf"(?P<at>{_at}|{_gap}at{_gap})|(?P<dot>{_dot}|{_gap}dot{_gap})", re.IGNORECASE)
+LONG_SPACE = re.compile(r"[^\S\n]{3,}")
 #: Words before "at" that lead to a place on the web ("visit us at example.com") rather than name a mailbox.
 LEADING = frozenset(
     "i me you he him she her it we us they them this that these those here there is are was were be been and or now more "
@@ -131,28 +136,58 @@ def address_parts(text: str, start: int) -> Iterator[tuple[str, int, int]]:
     yield from ((text[k], start + k, start + k + 1) for k in range(done, len(text)))
 
 
+def squeezed(text: str) -> tuple[str, list[int] | range, list[int] | range]:
+    """The text with longer runs of white space cut to two characters, and the source start and end of each character."""
+    if not LONG_SPACE.search(text):
+        return text, range(len(text)), range(1, len(text) + 1)
+    out, first, done = [], [], 0
+    for m in LONG_SPACE.finditer(text):
+        out.append(text[done: m.start() + 2])
+        first.extend(range(done, m.start() + 2))
+        done = m.end()
+    first.extend(range(done, len(text)))
+    return "".join([*out, text[done:]]), first, [*first[1:], len(text)]
+
+
+def addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses in which at least the at sign or a dot may be disguised, leftmost first."""
+    at = 0
+    while local := LOCAL_PART.search(text, at):
+        at = local.end()
+        sign = AT_SIGN.match(text, at)
+        host = HOST.match(text, sign.end()) if sign else None
+        if host and not (sign["word"] and local[0].lower() in LEADING and not SEPARATORS.search(host[0])):
+            at = host.end()
+            yield local.start(), at
+
+
+def other_parts(text: str, start: int, end: int) -> Iterator[tuple[str, int, int]]:
+    """Rewrite a stretch without addresses, as (output, start, end)."""
+    for m in DISGUISES.finditer(text, start, end):
+        yield from ((text[k], k, k + 1) for k in range(start, m.start()))
+        if m["digits"]:
+            yield from word_parts(m[0], m.start())
+        else:
+            yield "@" if m["at"] else ".", m.start(), m.end()
+        start = m.end()
+    yield from ((text[k], k, k + 1) for k in range(start, end))
+
+
 def rewritten(text: str) -> tuple[str, list[int], list[int]] | None:
     """The text without disguises, and the source start and end of each of its characters; None if it has none."""
-    parts: list[tuple[str, int, int]] = []
     # Characters change one for one, so places stay and disguises of several sorts may be mixed.
-    flat = text if text.isascii() else text.translate(PLAIN_FORMS)
-    done, changed = 0, flat != text
-    for m in DISGUISES.finditer(flat):
-        start, end = m.span()
-        if m["word"] and flat[start: m.start("word")].lower() in LEADING and len(SEPARATORS.findall(m[0])) == 1:
-            continue
-        parts.extend((flat[k], k, k + 1) for k in range(done, start))
-        if m["address"]:
-            parts.extend(address_parts(m[0], start))
-        elif m["digits"]:
-            parts.extend(word_parts(m[0], start))
-        else:
-            parts.append(("@" if m["at"] else ".", start, end))
-        done, changed = end, True
-    if not changed:
+    flat, first, last = squeezed(text if text.isascii() else text.translate(PLAIN_FORMS))
+    parts: list[tuple[str, int, int]] = []
+    done = 0
+    for start, end in addresses(flat):
+        parts.extend(other_parts(flat, done, start))
+        parts.extend(address_parts(flat[start:end], start))
+        done = end
+    parts.extend(other_parts(flat, done, len(flat)))
+    new = "".join(p[0] for p in parts)
+    if new == flat and (text.isascii() or ODD.isdisjoint(text)):
         return None
-    parts.extend((flat[k], k, k + 1) for k in range(done, len(flat)))
-    return "".join(p[0] for p in parts), [p[1] for p in parts], [p[2] for p in parts]
+    return new, [first[p[1]] for p in parts], [last[p[2] - 1] for p in parts]
 
 
 def disguised_spans(text: str, known: list[Span]) -> list[Span]:

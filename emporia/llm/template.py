@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,7 +23,9 @@ from emporia.llm.storage import text_slices
 
 #: Elements without page text, and elements around an article but not of it.
 SILENT = frozenset("script style noscript template svg iframe object canvas textarea select head title".split())
-AROUND = frozenset("nav header footer aside form button menu dialog".split())
+#: Of these, an unclosed one hides what follows.
+OPAQUE = frozenset("script style textarea title noscript".split())
+AROUND = frozenset("nav header footer aside button menu dialog".split())
 ARTICLE = frozenset(("article", "main"))
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
@@ -33,7 +36,10 @@ AROUND_NAMES = re.compile(
     r"related|recommend\w*|widget|login|signup|search|contentinfo|complementary|navigation|header)(?:$|[\s_-])", re.IGNORECASE)
 #: Names of parts that hold articles of their own, such as comments or teasers; a layout's name only mentions them ("no-sidebar").
 OTHER_ARTICLES = re.compile(r"(?:^|\s)(?:comments?|disqus|related|recommend\w*|sidebar|widget|ads?|promo\w*|sponsor\w*|footer)(?:$|[\s_-])", re.IGNORECASE)
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL)
+#: A tag that is not closed ends where the next one begins, so no part of a page is read over and over.
+TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^<>]*>"
+    r"|<(/?)([A-Za-z][^\s/<>]*+)((?:[^<>\"']|<(?![A-Za-z/!?])|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 
@@ -44,7 +50,7 @@ HOST_PARTS = 32
 
 
 class Block(NamedTuple):
-    """A text block, the path of tags to it, and whether it lies in an article or in a part around one."""
+    """A text block, a digest of the path of tags to it, and whether it lies in an article or in a part around one."""
 
     text: str
     path: str
@@ -56,14 +62,18 @@ def blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, with character references decoded and white space collapsed.
 
     Unclosed and misnested tags are tolerated: an end tag closes the nearest open
-    element of its name, and is ignored without one.  Names mark no part around an
-    article if the element is or holds the article.
+    element of its name, and is ignored without one.  Names and forms mark no part
+    around an article if the element is or holds the article.
     """
+    from xxhash import xxh3_64_hexdigest
+
     found: list[Block] = []
     open_tags: list[tuple[str, str, bool, bool, int]] = []  # tag, path, in article, around it, nearest of the named
     named: list[list[int]] = []  # the next one outside, what it must hold to count as layout, and holds: 1 an article, 2 the main part
     nearest: list[int] = []  # of every block
     parts: list[str] = []
+    opened: Counter[str] = Counter()
+    endless: set[str] = set()  # elements without another end tag
     at = 0
 
     def flush() -> None:
@@ -86,17 +96,24 @@ def blocks(page: str) -> list[Block]:
         if tag not in INLINE:
             flush()
         if m[1]:
-            if tag not in INLINE:
-                for k in range(len(open_tags) - 1, -1, -1):
-                    if open_tags[k][0] == tag:
-                        del open_tags[k:]
+            if opened[tag]:
+                while True:
+                    closed = open_tags.pop()[0]
+                    opened[closed] -= 1
+                    if closed == tag:
                         break
         elif tag in SILENT and not m[3].endswith("/"):
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else at if tag == "head" else len(page)
+            end = None if tag in endless else re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
+            if end:
+                at = end.end()
+            elif tag in OPAQUE:
+                at = len(page)
+            else:
+                endless.add(tag)
         elif tag not in VOID and tag not in INLINE:
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and open_tags and open_tags[-1][0] == tag:
                 open_tags.pop()
+                opened[tag] -= 1
             _, path, article, around, name = open_tags[-1] if open_tags else ("", "", False, False, -1)
             names = " ".join("".join(x) for x in NAMES.findall(m[3]))
             inside = article or tag in ARTICLE
@@ -106,10 +123,11 @@ def blocks(page: str) -> list[Block]:
                 while holder >= 0 and named[holder][2] < holds:
                     named[holder][2] = holds
                     holder = named[holder][0]
-            elif tag not in ("html", "body") and names and AROUND_NAMES.search(names):
+            elif tag == "form" or tag not in ("html", "body") and names and AROUND_NAMES.search(names):
                 named.append([name, 2 if OTHER_ARTICLES.search(names) else 1, 0])
                 name = len(named) - 1
-            open_tags.append((tag, f"{path}/{tag}" if len(open_tags) < 50 else path, inside, out, name))
+            open_tags.append((tag, xxh3_64_hexdigest(f"{path}/{tag}".encode("utf-8", "replace")), inside, out, name))
+            opened[tag] += 1
     flush()
     apart: list[bool] = []
     for outside, least, holds in named:

@@ -24,7 +24,7 @@ def byte_letters() -> dict[str, int]:
 
 @cache
 def encoders(path: str):
-    """The tokenizer itself and its fast equivalent, loaded once per process."""
+    """The tokenizer itself, its fast equivalent and a pattern of the special tokens it knows, loaded once per process."""
     import tiktoken
     from tokenizers import Tokenizer
 
@@ -33,15 +33,14 @@ def encoders(path: str):
     special = {t["content"] for t in spec["added_tokens"]}
     letters = byte_letters()
     ranks = {bytes(letters[c] for c in token): rank for token, rank in spec["model"]["vocab"].items() if token not in special}
-    exact = Tokenizer.from_file(path)
-    exact.encode_special_tokens = True
-    return exact, tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return Tokenizer.from_file(path), fast, re.compile("|".join(map(re.escape, sorted(special))) or r"(?!)")
 
 
 def encode(text: str, path: str) -> np.ndarray:
-    """Token ids of a whole text; the strings of special tokens count as ordinary text."""
-    exact, fast = encoders(path)
-    if LONG_RUN.search(text):
+    """Token ids of a whole text, as the tokenizer gives them: the string of a special token is that token."""
+    exact, fast, special = encoders(path)
+    if special.search(text) or LONG_RUN.search(text):
         return np.array(exact.encode(text, add_special_tokens=False).ids, np.uint32)
     return fast.encode_to_numpy(text, disallowed_special=())
 

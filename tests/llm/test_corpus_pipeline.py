@@ -22,3 +22,12 @@ def test_stages_keep_clean_documents(spark, sf_small):
     for r in packed.orderBy("doc_id", "start").collect():
         ids.setdefault(r.doc_id, []).extend(r.ids)
     assert ids == {r.doc_id: [*encode(r.text or "", tokenizer_file()).tolist(), END_ID] for r in docs.collect()}
+
+
+def test_short_benchmark_items_drop_no_document(spark, scratch_dir):
+    texts = ["yes it was a fine day", "so what is the capital of spain anyway", "one two three four five six seven eight nine ten"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(1, "Yes"), (2, "What is the capital of France?"), (3, "One two three four five six seven eight nine ten")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    assert {r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, scratch_dir).collect()} == {0, 1}
+    assert corpus_pipeline.mask_identifiers(spark, docs, scratch_dir).columns == docs.columns
