@@ -20,6 +20,8 @@ from emporia.llm.tokens import tokenizer_file
 from emporia.session import checkpoint_root
 
 SEQUENCE_TOKENS = 1024
+#: Words that a document must share with a benchmark item to be dropped: a short question or answer is common speech.
+LEAKED_WORDS = 8
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -39,13 +41,17 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    return without(docs, find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    """Drop documents that hold a passage of the benchmark, of at least ``LEAKED_WORDS`` equal words."""
+    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return without(docs, found.filter(F.col("n_equal") >= LEAKED_WORDS))
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and count the characters anew."""
-    return mask_personal_data(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Replace personal data by placeholders and count the characters anew, if they are recorded."""
+    masked = mask_personal_data(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
