@@ -19,7 +19,6 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -61,12 +60,9 @@ class Ledger:
     def __init__(self, lake: Lakehouse):
         self.lake = lake
         self.path = f"{lake.root}/refresh-ledger"
-        try:
-            lines = lake.spark.read.schema(LEDGER).json(self.path).collect()
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            lines = []
+        # Adding no line makes the folder.
+        lake.spark.createDataFrame([], LEDGER).write.mode("append").json(self.path)
+        lines = lake.spark.read.schema(LEDGER).json(self.path).collect()
         self.rounds = sorted(lines, key=lambda r: r.number)
 
     def names(self) -> list[str]:
