@@ -117,6 +117,10 @@ class Round:
     def now(self, table: str) -> DataFrame:
         return self.lake.spark.read.parquet(self.after[table])
 
+    def touched(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """The rows with one of ``keys``; in the first round all, since nothing is carried over then."""
+        return among(rows, keys) if self.before else rows
+
     def put(self, table: str, rows: DataFrame, touched: DataFrame | None = None, known: str = "true") -> None:
         """Write a table anew: ``rows`` for the ``touched`` keys, all others as before.
 
@@ -148,49 +152,49 @@ def refresh_silver(r: Round, orders: DataFrame, users: DataFrame, prefixes: Data
     """Rebuild the silver rows that the round's rows touch."""
     names = r.new("category_names").select(F.trim("product_category_name").alias("_category"))
     catalog = r.all("catalog_products").withColumn("_category", F.trim("product_category_name"))
-    products = r.keep("products", any_of(r.new("catalog_products").select("product_id"), among(catalog, names).select("product_id")))
+    products = r.keep("products", any_of(r.new("catalog_products").select("product_id"), r.touched(catalog, names).select("product_id")))
     customers = r.new("shoppers").select("customer_id")
-    sellers = r.keep("sellers", any_of(r.new("merchants").select("seller_id"), among(
+    sellers = r.keep("sellers", any_of(r.new("merchants").select("seller_id"), r.touched(
         r.all("merchants"), prefixes.toDF("seller_zip_code_prefix")).select("seller_id")))
 
     def reviews() -> None:
         market = r.new("order_reviews").select("review_id", "order_id")
         product = r.new("product_reviews").select("user_id", "asin", "timestamp")
-        rows = silver.silver_reviews(among(r.all("order_reviews"), market), among(r.all("product_reviews"), product))
+        rows = silver.silver_reviews(r.touched(r.all("order_reviews"), market), r.touched(r.all("product_reviews"), product))
         r.put("silver.silver_reviews", rows, rows.select("source", "review_key"))
 
-    some_orders, some_lines = among(r.all("shop_orders"), orders), among(r.all("order_lines"), orders)
-    events = among(r.all("clickstream"), users)
+    some_orders, some_lines = r.touched(r.all("shop_orders"), orders), r.touched(r.all("order_lines"), orders)
+    events = r.touched(r.all("clickstream"), users)
     at_once(
         lambda: r.put("silver.silver_clickstream", silver_clickstream(events), users),
         lambda: r.put("silver.silver_orders", silver.silver_orders(some_orders, some_lines), orders),
         lambda: r.put("silver.silver_order_items", silver.silver_order_items(some_lines, some_orders), orders),
-        lambda: r.put("silver.silver_customers", silver.silver_customers(among(r.all("shoppers"), customers)), customers),
-        lambda: r.put("silver.silver_products", silver.silver_products(among(r.all("catalog_products"), products), r.all("category_names")), products),
-        lambda: r.put("silver.silver_sellers", silver.silver_sellers(among(r.all("merchants"), sellers), r.all("geo_points")), sellers),
+        lambda: r.put("silver.silver_customers", silver.silver_customers(r.touched(r.all("shoppers"), customers)), customers),
+        lambda: r.put("silver.silver_products", silver.silver_products(r.touched(r.all("catalog_products"), products), r.all("category_names")), products),
+        lambda: r.put("silver.silver_sellers", silver.silver_sellers(r.touched(r.all("merchants"), sellers), r.all("geo_points")), sellers),
         lambda: r.put("quarantine.clickstream_bad_time", clickstream_quarantine(events), users),
         reviews)
 
 
 def refresh_gold(r: Round, orders: DataFrame, users: DataFrame, prefixes: DataFrame, as_of: dt.date) -> None:
     """Rebuild the gold rows that the round's rows touch, from the silver tables of the round where they hold the columns."""
-    r.put("gold.dim_geography", gold.dim_geography(among(r.all("geo_points"), prefixes.toDF("geolocation_zip_code_prefix"))),
+    r.put("gold.dim_geography", gold.dim_geography(r.touched(r.all("geo_points"), prefixes.toDF("geolocation_zip_code_prefix"))),
           prefixes.toDF("zip_prefix"), "zip_prefix IS NOT NULL")
     places = r.now("gold.dim_geography").select(F.col("zip_prefix").alias("geolocation_zip_code_prefix"))
     customers = r.now("silver.silver_customers")
-    buyers = any_of(r.new("shoppers").select("customer_id"), among(r.now("silver.silver_orders"), orders).select("customer_id"))
+    buyers = any_of(r.new("shoppers").select("customer_id"), r.touched(r.now("silver.silver_orders"), orders).select("customer_id"))
     persons = r.keep("persons", any_of(
-        among(customers, buyers).select("customer_unique_id"),
-        among(customers, prefixes.toDF("zip_prefix")).select("customer_unique_id")))
+        r.touched(customers, buyers).select("customer_unique_id"),
+        r.touched(customers, prefixes.toDF("zip_prefix")).select("customer_unique_id")))
     products = any_of(r.new("catalog_products").select("product_id"), r.new("order_lines").select("product_id"),
-                      among(r.now("silver.silver_products").withColumnRenamed("category_local", "_category"),
+                      r.touched(r.now("silver.silver_products").withColumnRenamed("category_local", "_category"),
                             r.new("category_names").select(F.trim("product_category_name").alias("_category"))).select("product_id"))
-    sellers = any_of(r.new("merchants").select("seller_id"), among(
+    sellers = any_of(r.new("merchants").select("seller_id"), r.touched(
         r.now("silver.silver_sellers"), prefixes.toDF("zip_prefix")).select("seller_id"))
 
     def those_of(people: DataFrame) -> tuple[DataFrame, DataFrame]:
-        shoppers = among(r.all("shoppers"), people)
-        return shoppers, among(r.all("shop_orders"), shoppers.select("customer_id"))
+        shoppers = r.touched(r.all("shoppers"), people)
+        return shoppers, r.touched(r.all("shop_orders"), shoppers.select("customer_id"))
 
     def dates() -> None:
         times, old = gold.dated_times(r.new("shop_orders"), r.new("clickstream")), r.old("gold.dim_date")
@@ -209,14 +213,14 @@ def refresh_gold(r: Round, orders: DataFrame, users: DataFrame, prefixes: DataFr
         invoice = F.trim("invoice").alias("invoice")
         invoices = r.new("retail_lines").select(invoice).distinct()
         lines = r.all("retail_lines").withColumn("invoice", invoice)
-        r.put("gold.fact_return", gold.fact_return(among(lines, invoices)), invoices)
+        r.put("gold.fact_return", gold.fact_return(r.touched(lines, invoices)), invoices)
 
     at_once(
         lambda: r.put("gold.dim_customer", gold.dim_customer(*those_of(persons), places), persons.toDF("customer_key"), "customer_key <> '-1'"),
-        lambda: r.put("gold.fact_customer_activity", fact_customer_activity(among(r.now("silver.silver_clickstream"), users)), users),
-        lambda: r.put("gold.dim_product", gold.dim_product(among(r.all("catalog_products"), products), r.all("category_names"),
-                                                           among(r.all("order_lines"), products)), products.toDF("product_key"), "product_key <> '-1'"),
-        lambda: r.put("gold.dim_seller", gold.dim_seller(among(r.all("merchants"), sellers), places), sellers.toDF("seller_key"), "seller_key <> '-1'"),
+        lambda: r.put("gold.fact_customer_activity", fact_customer_activity(r.touched(r.now("silver.silver_clickstream"), users)), users),
+        lambda: r.put("gold.dim_product", gold.dim_product(r.touched(r.all("catalog_products"), products), r.all("category_names"),
+                                                           r.touched(r.all("order_lines"), products)), products.toDF("product_key"), "product_key <> '-1'"),
+        lambda: r.put("gold.dim_seller", gold.dim_seller(r.touched(r.all("merchants"), sellers), places), sellers.toDF("seller_key"), "seller_key <> '-1'"),
         lambda: counted("gold.dim_promotion", gold.dim_promotion(r.new("lineitem")), "line_count", "promotion_key"),
         lambda: counted("gold.dim_shipping_method", gold.dim_shipping_method(r.new("orders")), "order_count", "shipping_key"),
         dates, returns)
@@ -225,20 +229,20 @@ def refresh_gold(r: Round, orders: DataFrame, users: DataFrame, prefixes: DataFr
 
     def lines() -> None:
         """Lines change with their order, its person, and products and sellers that were unknown before."""
-        theirs = among(all_orders, among(customers, persons).select("customer_id")).select("order_id")
-        listed = among(items, r.new("catalog_products").select("product_id")).select("order_id")
-        sold = among(items, r.new("merchants").select("seller_id")).select("order_id")
+        theirs = r.touched(all_orders, r.touched(customers, persons).select("customer_id")).select("order_id")
+        listed = r.touched(items, r.new("catalog_products").select("product_id")).select("order_id")
+        sold = r.touched(items, r.new("merchants").select("seller_id")).select("order_id")
         touched = r.keep("facts", any_of(orders, theirs, listed, sold))
         r.put("gold.fact_order_line", gold.order_line_facts(
-            among(items, touched), among(all_orders, touched), customers, r.now("gold.dim_customer"),
+            r.touched(items, touched), r.touched(all_orders, touched), customers, r.now("gold.dim_customer"),
             r.now("silver.silver_products"), r.now("silver.silver_sellers")), touched)
 
     def mart() -> None:
         people = r.keep("people", any_of(persons, users))
         shoppers, their_orders = those_of(people)
-        activity = among(r.now("gold.fact_customer_activity"), people.toDF("user_id"))
+        activity = r.touched(r.now("gold.fact_customer_activity"), people.toDF("user_id"))
         r.put("gold.mart_customer_360", gold.mart_customer_360(
-            shoppers, their_orders, among(r.all("order_lines"), their_orders.select("order_id")), activity, as_of), people.toDF("customer_key"))
+            shoppers, their_orders, r.touched(r.all("order_lines"), their_orders.select("order_id")), activity, as_of), people.toDF("customer_key"))
 
     at_once(lines, mart)
 

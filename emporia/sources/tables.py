@@ -78,6 +78,13 @@ class Lakehouse:
         df.write.parquet(path)
         return path
 
+    def folder(self, layer: str, name: str) -> str | None:
+        """The name of the folder that holds a table's files now; None without such a table."""
+        if not self.exists(layer, name):
+            return None
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table(layer, name)}").filter("col_name = 'Location'")
+        return described.first()["data_type"].rstrip("/").rsplit("/", 1)[-1]
+
     def publish(self, layer: str, name: str, path: str) -> DataFrame:
         """Point table ``layer.name`` to the Parquet files in ``path`` and return it.
 
@@ -86,6 +93,8 @@ class Lakehouse:
         """
         self.ensure_layer(layer)
         table = self.table(layer, name)
+        if self.folder(layer, name) == path.rsplit("/", 1)[-1]:
+            return self.read(layer, name)
         if self.exists(layer, name) and self.read(layer, name).schema == self.spark.read.parquet(path).schema:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
         else:
