@@ -265,7 +265,8 @@ def time_to_first_purchase(silver: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("long")
     return (buyers.join(before, "user_id", "left")
             .select("user_id", "first_event_at", F.col("bought.event_time").alias("first_purchase_at"),
-                    (F.unix_seconds(F.col("bought.event_time")) - F.unix_seconds("first_event_at")).alias("seconds_to_purchase"),
+                    F.floor((F.unix_micros(F.col("bought.event_time")) - F.unix_micros("first_event_at")) / 1_000_000)
+                    .cast("long").alias("seconds_to_purchase"),
                     F.coalesce("n", zero).alias("events_before"),
                     F.coalesce(F.col("high") - F.col("low") + 1, zero).alias("sessions_before")))
 
@@ -528,7 +529,7 @@ TIME_TO_FIRST_PURCHASE_SQL = SILVER_CLICKSTREAM_CTE + """
   SELECT user_id, arg_min(event_id, (event_time, event_id)) AS pid, min(event_time) AS pt
   FROM silver WHERE event_type = 'purchase' GROUP BY 1)
 SELECT fp.user_id, min(s.event_time) AS first_event_at, any_value(fp.pt) AS first_purchase_at,
-       epoch(any_value(fp.pt))::BIGINT - epoch(min(s.event_time))::BIGINT AS seconds_to_purchase,
+       (epoch_us(any_value(fp.pt)) - epoch_us(min(s.event_time))) // 1000000 AS seconds_to_purchase,
        count_if(s.event_time < fp.pt OR (s.event_time = fp.pt AND s.event_id < fp.pid)) AS events_before,
        count(DISTINCT CASE WHEN s.event_time < fp.pt OR (s.event_time = fp.pt AND s.event_id < fp.pid)
                       THEN s.session_key END) AS sessions_before

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.operators.indexing import global_position
-from emporia.sources.readers import scan_csv
 
 LISTING_COLUMNS = ["path", "folder", "file_name", "extension", "size_bytes", "is_csv"]
 
@@ -56,20 +55,15 @@ def profile_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     paths = [r.path for r in listing.select("path").collect()]
     if not paths:
         raise FileNotFoundError(f"no CSV file under {folder}")
-    # The header of each file is skipped by the reader, so these are data records.
-    records = (scan_csv(spark, paths, schema="c0 string").select(F.col("_metadata.file_path").alias("fp"))
-               .groupBy("fp").agg(F.count(F.lit(1)).alias("records")))
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("fp"), F.col("_metadata.file_block_start").alias("bs"),
-        F.monotonically_increasing_id().alias("mid"), "value")
-    header = lines.groupBy("fp").agg(F.min_by("value", F.struct("bs", "mid")).alias("header"))
+    # A record with more fields than the schema keeps its whole text; the first one of a file is its header.
+    records = (spark.read.option("quote", '"').option("escape", '"').option("multiLine", "true")
+               .option("columnNameOfCorruptRecord", "record").schema("field string, record string").csv(paths)
+               .select(F.col("_metadata.file_path").alias("fp"), F.monotonically_increasing_id().alias("at"), F.coalesce("record", "field", F.lit("")).alias("text")))
+    files = records.groupBy("fp").agg(F.min_by("text", "at").alias("header"), (F.count(F.lit(1)) - 1).alias("row_count"))
     outside_quotes = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
     width = F.size(F.split(F.col("header"), outside_quotes)).cast("int")
     stem = F.regexp_replace(F.substring_index(F.col("fp"), "/", -1), r"\.[^.]*$", "")
-    return (header.join(records, "fp", "left")
-            .select(F.col("fp").alias("path"), stem.alias("table_name"),
-                    F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("row_count"),
-                    width.alias("column_count")))
+    return files.select(F.col("fp").alias("path"), stem.alias("table_name"), "row_count", width.alias("column_count"))
 
 
 # --------------------------------------------------------------------------- archives
