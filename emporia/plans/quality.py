@@ -127,7 +127,7 @@ def profile_table(df: DataFrame, table: str) -> DataFrame:
         value = F.to_json(F.struct(col)) if nested else col
         sums.append(F.struct(
             F.lit(name).alias("column_name"), F.count_if(col.isNull()).alias("nulls"), blank.alias("blanks"),
-            F.approx_count_distinct(F.when(col.isNotNull(), value), 0.01).alias("distinct_values"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.when(col.isNotNull(), F.xxhash64(value)), 13)).alias("distinct_values"),
             least.alias("min_value"), most.alias("max_value")).alias(f"c{i}"))
         rows.append(f"c{i}")
     return (df.agg(*sums).select("n", F.explode(F.array(*rows)).alias("c"))

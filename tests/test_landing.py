@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from emporia.plans.clickstream import silver_clickstream, time_to_first_purchase
+from emporia.plans.quality import profile_table
 from emporia.sources.landing import profile_csv_files
 
 
@@ -22,3 +23,10 @@ def test_time_to_purchase_counts_whole_seconds(spark):
     raw = spark.createDataFrame([(*r, None, None, None) for r in rows], "event_id string, user_id string, event_type string, "
                                 "timestamp string, product_id string, device string, referrer string")
     assert {r.user_id: r.seconds_to_purchase for r in time_to_first_purchase(silver_clickstream(raw)).collect()} == {"u": 0, "v": 2}
+
+
+def test_column_profile_counts_every_value(spark):
+    rows = [("", 1.5, [1]), (" ", float("nan"), [1]), (None, None, None), ("a", 1.5, [2]), ("A", 0.0, []), ("a", 2.0, [1])]
+    profile = profile_table(spark.createDataFrame(rows, "t string, d double, l array<int>"), "made")
+    got = {r.column_name: (r.rows, r.nulls, r.blanks, r.distinct_values) for r in profile.collect()}
+    assert got == {"t": (6, 1, 2, 4), "d": (6, 1, 0, 4), "l": (6, 1, 0, 3)}
