@@ -17,6 +17,7 @@ from emporia.functions.timefmt import (
     date_key,
     epoch_millis_to_ts,
     parse_event_time,
+    parse_further_event_time,
     seconds_between,
     whole_seconds_between,
     year_month,
@@ -26,6 +27,6 @@ __all__ = [
     "MONEY", "flags", "is_valid", "money", "safe_ratio", "sum_money",
     "blank_to_null", "clean_place", "clean_state", "collapse_spaces", "is_five_digits",
     "normalize_event_type", "review_text", "sanitize_name", "sanitize_names", "strip_accents",
-    "date_key", "epoch_millis_to_ts", "parse_event_time", "seconds_between",
+    "date_key", "epoch_millis_to_ts", "parse_event_time", "parse_further_event_time", "seconds_between",
     "whole_seconds_between", "year_month",
 ]

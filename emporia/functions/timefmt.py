@@ -17,6 +17,12 @@ def parse_event_time(col: Column) -> Column:
     return F.when(col.rlike(EVENT_TIME_PATTERN), parsed)
 
 
+def parse_further_event_time(col: Column) -> Column:
+    """Parse the further forms ``yyyy/MM/dd HH:mm:ss`` and ten digits of seconds since 1970, both UTC; else null."""
+    return (F.when(col.rlike(r"\A[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), F.try_to_timestamp(col, F.lit("yyyy/MM/dd HH:mm:ss")))
+            .when(col.rlike(r"\A[0-9]{10}\z"), F.timestamp_seconds(col.try_cast("long"))))
+
+
 def date_key(col: Column) -> Column:
     """yyyyMMdd as an int."""
     return (F.year(col) * 10000 + F.month(col) * 100 + F.dayofmonth(col)).cast("int")

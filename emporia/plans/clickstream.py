@@ -22,6 +22,7 @@ from emporia.operators.dedupe import keep_greatest
 from emporia.operators.ranking import mode_of, top_n
 from emporia.operators.scalars import attach_row
 from emporia.operators.sessionize import sessionize
+from emporia.plans.sqltext import EVENT_TIME
 from emporia.session import use_utc
 from emporia.sources.tables import Lakehouse, read_source
 
@@ -398,10 +399,7 @@ def run_product_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
 SILVER_CLICKSTREAM_CTE = r"""
 WITH parsed AS (
   SELECT event_id, user_id, replace(lower(trim(event_type)), '-', '_') AS event_type, product_id,
-         CASE WHEN regexp_matches("timestamp",
-                '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?Z?$')
-              THEN try_strptime(regexp_replace("timestamp", 'Z$', ''),
-                                ['%Y-%m-%dT%H:%M:%S.%g', '%Y-%m-%dT%H:%M:%S']) END AS event_time,
+         """ + EVENT_TIME + r""" AS event_time,
          device, referrer
   FROM clickstream
 ), events AS (
