@@ -2,8 +2,9 @@
 
 A page is a sequence of tokens: text blocks with the tags around them.  Tokens of
 a host that occur equally often on each of its pages share an occurrence vector;
-such an equivalence class, if it is large and occurs on nearly all pages, belongs
-to the template.  What fills the slots between template tokens is page content.
+such an equivalence class, if it is large and occurs on nearly all pages, may belong
+to the template.  Classes whose tokens keep their order and that lie within one
+another's slots are nested into the template.  What fills its slots is page content.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -45,8 +46,8 @@ SPACE = re.compile(r"\s+")
 
 #: A class is template if it has at least so many tokens and occurs on such a share of at least so many pages.
 LEAST_TOKENS, LEAST_SHARE, LEAST_PAGES = 2, 0.9, 5
-#: Tasks among which the pages of one host are dealt.
-HOST_PARTS = 32
+#: Hosts with more pages are dealt to several tasks.  The number grows with the corpus, so that there are never over MOST_HOT such hosts.
+PART_PAGES, MOST_HOT = 200, 100_000
 
 
 class Block(NamedTuple):
@@ -150,43 +151,84 @@ def host_of(url: Column) -> Column:
 
 
 def page_tokens(pages: DataFrame) -> DataFrame:
-    """(host, token, times, page) for every distinct token of every page, without those in a marked article."""
+    """(host, token, times, first place, page) for every distinct token of every page, without those in a marked article."""
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
-            found = [np.unique(np.array(token_hashes([b for b in blocks(page or "") if not b.article]), np.int64), return_counts=True) for page in batch.column(2).to_pylist()]
-            owner = pa.array(np.repeat(np.arange(len(found)), [len(t) for t, _ in found]))
+            found = [np.unique(np.array(token_hashes([b for b in blocks(page or "") if not b.article]), np.int64), return_index=True, return_counts=True)
+                     for page in batch.column(2).to_pylist()]
+            owner = pa.array(np.repeat(np.arange(len(found)), [len(t) for t, _, _ in found]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(owner), batch.column(1).take(owner),
-                 *(pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*found, strict=True))], ["page", "host", "token", "times"])
+                 *(pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*found, strict=True))], ["page", "host", "token", "place", "times"])
 
-    return pages.select("page", "host", "html").mapInArrow(tokens, "page long, host string, token long, times long")
+    return pages.select("page", "host", "html").mapInArrow(tokens, "page long, host string, token long, place long, times long")
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """The template tokens of every host that shows a template: (host, template array).
+    """The classes of every host that shows a template, each with its tokens in page order: (host, template array).
 
     An occurrence vector is folded into one number that does not depend on the
     order of pages, so it is built by partial aggregation; a host with a third of
-    all pages makes no hot task.
+    all pages makes no hot task.  Tokens that keep their order on all pages have the
+    same order in the sums of their first places.
     """
     vectors = page_tokens(pages).groupBy("host", "token").agg(
-        F.count(F.lit(1)).alias("support"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"))
-    classes = vectors.filter(F.col("support") >= LEAST_PAGES).groupBy("host", "vector", "support").agg(F.collect_set("token").alias("tokens"))
+        F.count(F.lit(1)).alias("support"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.sum("place").alias("place"))
+    classes = vectors.filter(F.col("support") >= LEAST_PAGES).groupBy("host", "vector", "support").agg(
+        F.sort_array(F.collect_list(F.struct("place", "token"))).getField("token").alias("tokens"))
     sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
     return (classes.filter(F.size("tokens") >= LEAST_TOKENS).join(sizes, "host").filter(F.col("support") >= LEAST_SHARE * F.col("n_pages"))
-            .groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template")))
+            .groupBy("host").agg(F.collect_list("tokens").alias("template")))
 
 
-def slot_text(page: str, template: set[int]) -> str:
+def nested_template(tokens: Sequence[int], classes: Collection[Sequence[int]]) -> list[bool]:
+    """Which of a page's tokens belong to the template that its valid classes form.
+
+    A class is valid if its tokens come in their order, once or over and over, and each
+    such round lies within one slot of any other class around it.  Of two classes that
+    cross, the one with fewer tokens is left out; its tokens are content.
+    """
+    ordered = list(classes)
+    role = {token: (c, n) for c, members in enumerate(ordered) for n, token in enumerate(members)}
+    valid, due = [True] * len(ordered), [0] * len(ordered)
+    unfinished: list[int] = []  # classes within a round, the innermost last
+    for token in tokens:
+        c, n = role.get(token, (-1, 0))
+        if c < 0 or not valid[c]:
+            continue
+        if n != due[c]:
+            valid[c] = False
+            continue
+        if n == 0:
+            unfinished.append(c)
+        while unfinished[-1] != c:
+            inner = unfinished[-1]
+            if valid[inner] and len(ordered[inner]) > len(ordered[c]):
+                valid[c] = False
+                break
+            valid[inner] = False
+            unfinished.pop()
+        if valid[c]:
+            due[c] = (n + 1) % len(ordered[c])
+            if not due[c]:
+                unfinished.pop()
+    return [token in role and valid[role[token][0]] and not due[role[token][0]] for token in tokens]
+
+
+def slot_text(page: str, template: Collection[Sequence[int]]) -> str:
     """Text of the page's content slots, one line per block.
 
     Blocks of the template and of parts around the article are left out.  If the
     page marks its article, only that counts, and all of it: a host may serve many
     near copies of one article.
     """
-    content = [b for b in blocks(page) if not b.around]
-    article = [b.text for b in content if b.article]
-    return "\n".join(article or [b.text for b, t in zip(content, token_hashes(content), strict=True) if t not in template])
+    found = blocks(page)
+    article = [b.text for b in found if b.article and not b.around]
+    if article:
+        return "\n".join(article)
+    outside = [b for b in found if not b.article]
+    shared = nested_template(token_hashes(outside), template) if template else [False] * len(outside)
+    return "\n".join(b.text for b, fixed in zip(outside, shared, strict=True) if not fixed and not b.around)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -195,14 +237,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Pages without address form one host.  Repeated rows are each returned.
     """
     slim = pages.select(F.col("page_id").cast("long").alias("page"), "url", host_of(F.col("url")).alias("host"), F.col("html").cast("string"))
-    # Every host's pages are spread over several parts, each with its own copy of the short template.
-    spread = slim.withColumn("part", F.pmod(F.xxhash64("page", "url"), F.lit(HOST_PARTS)).cast("int"))
-    templates = host_templates(slim).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    # The pages of large hosts are spread over parts of equal size, each with its own copy of the short template.
+    part_pages = max(PART_PAGES, slim.count() // MOST_HOT)
+    large = F.broadcast(slim.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / part_pages).cast("int").alias("parts")).filter("parts > 1"))
+    parts = F.coalesce("parts", F.lit(1))
+    spread = slim.join(large, "host", "left").withColumn("part", F.pmod(F.xxhash64("page", "url"), parts).cast("int"))
+    templates = host_templates(slim).join(large, "host", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
     joined = spread.join(templates, ["host", "part"], "left").select("page", "url", "html", "template")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
-            texts = [slot_text(page or "", set(template or ())) for page, template in
+            texts = [slot_text(page or "", template or ()) for page, template in
                      zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 

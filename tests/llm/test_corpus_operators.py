@@ -256,6 +256,35 @@ def test_main_text_leaves_the_template_out(spark):
     assert got == {k: f"Story & {k} goes\non bold {k}" for k in range(8)} | {20: "", 21: "", 22: "Head\nText", 23: "plain < text"}
 
 
+def test_classes_are_nested_into_a_template():
+    frame, item = (1, 2, 3), (11, 12)
+
+    def content(tokens, *classes):
+        return [t for t, fixed in zip(tokens, template.nested_template(tokens, classes), strict=True) if not fixed]
+
+    assert content([1, 50, 2, 11, 51, 12, 11, 12, 52, 3, 53], frame, item) == [50, 51, 52, 53]
+    assert content([1, 2, 11, 3, 12], item, frame) == [11, 12]  # crosses the larger class
+    assert content([11, 1, 12, 2, 3], item, frame) == [11, 12]
+    assert content([2, 1, 3, 11, 12], frame, item) == [2, 1, 3]  # out of order
+    assert content([11, 1, 2, 3, 12], frame, item) == [] and content([5, 5], frame) == [5, 5]
+
+
+def test_template_gives_the_text_of_pages_without_marked_article(spark, monkeypatch):
+    # Made-up pages of a large host: fixed lines around the story and around each of its parts.
+    monkeypatch.setattr(template, "PART_PAGES", 7)
+    pages, texts = [], {}
+    for k in range(60):
+        parts = [f"Part {k}.{j} of the story" for j in range(1 + k % 4)]
+        texts[k] = "\n".join([f"Story {k}", *parts])
+        body = "".join(f"<div>Listen</div><div>{p}</div><div>Print</div>" for p in parts)
+        pages.append((k, f"http://large.example/{k}", f"<div><div>Welcome back</div><div>Story {k}</div>{body}<div>All rights reserved</div></div>"))
+    rows = spark.createDataFrame([*pages, pages[0]], "page_id long, url string, html string")
+    got = template.extract_main_text(rows).collect()
+    assert len(got) == 61 and {r.page_id: r.text for r in got} == texts
+    assert "Listen" in template.slot_text(pages[0][2], ())
+    assert template.extract_main_text(rows.limit(0)).count() == 0
+
+
 def test_near_copies_of_an_article_are_returned_whole(spark):
     pages = [(k, f"http://one.example/{k}", PAGE.format(f"<article><h1>Part {k}</h1><p>Same</p><p>Again</p></article>")) for k in range(8)]
     got = template.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
@@ -270,7 +299,7 @@ def test_near_copies_of_an_article_are_returned_whole(spark):
     "<div class='comments-open'><article><p>Text</p></article></div>",
 ])
 def test_names_of_the_layout_do_not_hide_the_article(page):
-    assert template.slot_text(page, set()) == "Text"
+    assert template.slot_text(page, ()) == "Text"
 
 
 @pytest.fixture(scope="module")

@@ -39,7 +39,7 @@ def test_addresses_with_any_number_of_disguised_parts():
     ("<article><p>One.</p><select><p>Two.</p></article>", "One.\nTwo."),
     ("<form><p>Your name</p></form><div><p>One.</p></div>", "One.")])
 def test_forms_and_unclosed_parts_keep_the_article(page, text):
-    assert template.slot_text(page, set()) == text
+    assert template.slot_text(page, ()) == text
 
 
 def test_special_tokens_in_a_text():
