@@ -62,6 +62,19 @@ def test_shards_are_contiguous_and_balanced(documents, empty):
     assert sharding.shard_documents(empty, 4).count() == 0
 
 
+def test_copies_share_a_shard_unless_none_can_hold_them(spark):
+    texts = ["hot " * 50] * 900 + ["warm " * 9] * 300 + [prose(k % 700, 12) for k in range(2000)]
+    rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).collect()
+    sizes, shards = [0] * 8, {}
+    for r in rows:
+        sizes[r.shard] += r.size
+        shards.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert len(rows) == len(texts) and max(sizes) - min(sizes) <= 0.02 * sum(sizes) / 8
+    assert len(shards.pop("hot " * 50)) > 1 and all(len(s) == 1 for s in shards.values())
+    for shard in range(8):
+        assert sorted(r.slot for r in rows if r.shard == shard) == list(range(sum(r.shard == shard for r in rows)))
+
+
 def test_fast_encoder_equals_tokenizer():
     exact = encoders(tokenizer_file())[0]
     for text in [*ODD_TEXTS[1:], "It's  20 %\r\n\tdone <|endoftext|>  ", " " * 6000 + "x", prose(1, 300)]:
