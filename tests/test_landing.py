@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from emporia.plans.clickstream import silver_clickstream, time_to_first_purchase
 from emporia.plans.quality import profile_table
+from emporia.sources.bronze import ingest_csv
 from emporia.sources.landing import profile_csv_files
+from emporia.sources.readers import lines_are_records
+from emporia.sources.tables import Lakehouse
 
 
 def test_profile_counts_records_and_header_fields(spark, scratch_dir):
@@ -17,6 +22,31 @@ def test_profile_counts_records_and_header_fields(spark, scratch_dir):
     assert got == {name: (rows, columns) for name, (_, rows, columns) in files.items()}
 
 
+def test_csv_of_plain_lines_is_read_by_many_tasks(spark, scratch_dir):
+    # Made-up lines: the second file has a line end inside quotes and must be read whole.
+    lines = [f'{i},"a, ""b"" {i}",x' for i in range(2000)]
+    lake, size = Lakehouse(spark, f"{scratch_dir}/lake", f"csv_{uuid.uuid4().hex}_"), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        for name, extra in {"plain": '9,"",', "spanning": '9,"a\nb",'}.items():
+            with open(f"{scratch_dir}/{name}.csv", "w") as out:
+                out.write("\n".join(["n,text,last", *lines, extra]) + "\n")
+            assert ingest_csv(spark, f"{scratch_dir}/{name}.csv", name, lake=lake) == 2001
+            table = lake.read("bronze", name)
+            assert (len(table.inputFiles()) > 1) == (name == "plain")
+            rows = {(r.n, r.text, r.last) for r in table.collect()}
+            assert rows == {*((i, f'a, "b" {i}', "x") for i in range(2000)), (9, "a\nb" if name == "spanning" else None, None)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_quotes_that_open_inside_a_field_are_doubtful(spark, scratch_dir):
+    for i, (text, plain) in enumerate({'a,b\n1,"2"\n': True, 'a,b\n1"x,"2\n3"\n': False, 'a\n\nb\n': False, 'a\r\nb\r\n': False}.items()):
+        with open(f"{scratch_dir}/{i}.csv", "w", newline="") as out:
+            out.write(text)
+        assert lines_are_records(spark, f"{scratch_dir}/{i}.csv") == plain
+
+
 def test_time_to_purchase_counts_whole_seconds(spark):
     rows = [("a", "u", "page_view", "2024-01-01T00:00:00.900"), ("b", "u", "purchase", "2024-01-01T00:00:01.100"),
             ("c", "v", "page_view", "2024-01-01T00:00:00.100"), ("d", "v", "purchase", "2024-01-01T00:00:02.100")]
