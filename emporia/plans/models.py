@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from emporia.operators.clustering import stable_kmeans
 from emporia.operators.indexing import dense_ids
+from emporia.operators.products import greatest_products
 from emporia.operators.scalars import attach_row
 from emporia.plans.clickstream import silver_clickstream
 from emporia.plans.marketplace import _mart
@@ -54,9 +55,10 @@ def product_recommendations(silver: DataFrame, n: int = 10, min_products: int =
     """Top-n products per user from implicit ALS, for users who touched at least ``min_products`` products.
 
     Users and products get dense integer ids from a distributed global order
-    (ALS needs int ids); the factorization and the top-n search run in Spark ML.
+    (ALS needs int ids).  The factorization runs in Spark ML; its own search
+    would compare every user with every product, see ``greatest_products``.
     """
-    inter = interactions(silver)
+    inter = interactions(silver).checkpoint()  # read five times
     users = dense_ids(inter, "user_id", "uid")
     items = dense_ids(inter, "product_id", "iid")
     data = inter.join(users, "user_id").join(items, "product_id")
@@ -65,11 +67,9 @@ def product_recommendations(silver: DataFrame, n: int = 10, min_products: int =
     model = als.fit(data)
     active = (inter.groupBy("user_id").agg(F.count(F.lit(1)).alias("products"))
               .filter(F.col("products") >= min_products).join(users, "user_id").select("uid"))
-    recs = model.recommendForUserSubset(active, n)
-    flat = recs.select("uid", F.posexplode("recommendations").alias("pos", "rec"))
-    return (flat.join(users, "uid").join(items, flat["rec.iid"] == items["iid"])
-            .select("user_id", (F.col("pos") + 1).cast("int").alias("rank"), "product_id",
-                    F.col("rec.rating").cast("double").alias("score")))
+    recs = greatest_products(model.userFactors.join(active.withColumnRenamed("uid", "id"), "id"), model.itemFactors, n)
+    return (recs.join(users, recs["query"] == users["uid"]).join(items, recs["candidate"] == items["iid"])
+            .select("user_id", "rank", "product_id", F.col("score").cast("float").cast("double").alias("score")))
 
 
 def run_customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:

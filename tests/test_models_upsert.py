@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import functions as F
 
+from emporia.operators.products import greatest_products, limited, worth_comparing
 from emporia.plans import models, upsert
 from emporia.plans.marketplace import _mart
 from emporia.sources.tables import Lakehouse, read_source
@@ -40,6 +42,38 @@ def test_recommendations_shape(spark, sf_mid):
         assert len({r.product_id for r in rs}) == len(rs)
 
 
+def _vectors(spark, count, seed, sign=0.0):
+    """Random vectors, a few of them long and one without a direction."""
+    draw = random.Random(seed)
+    rows = [(i, [(draw.random() - sign) * (20 if i % 50 == 7 else 1) for _ in range(4)]) for i in range(count)]
+    rows[3] = (3, [0.0] * 4)
+    return spark.createDataFrame(rows, "id int, features array<float>")
+
+
+def test_greatest_products_equal_a_full_search(spark):
+    for sign in (0.0, 0.5):
+        queries, candidates = _vectors(spark, 300, 1, sign), _vectors(spark, 500, 2, sign)
+        found = {}
+        for r in greatest_products(queries, candidates, 5, block=32).orderBy("query", "rank").collect():
+            found.setdefault(r["query"], []).append(r)
+        others = candidates.collect()
+        for q in queries.collect():
+            scores = sorted((sum(a * b for a, b in zip(q.features, c.features)) for c in others), reverse=True)[:5]
+            assert [r["rank"] for r in found[q.id]] == [1, 2, 3, 4, 5]
+            assert len({r.candidate for r in found[q.id]}) == 5
+            assert all(math.isclose(r.score, s, rel_tol=1e-9, abs_tol=1e-9) for r, s in zip(found[q.id], scores))
+
+
+def test_greatest_products_with_fewer_candidates_than_asked_for(spark):
+    rows = greatest_products(_vectors(spark, 40, 1), _vectors(spark, 4, 2), 5, block=32).collect()
+    assert len(rows) == 40 * 4
+
+
+def test_greatest_products_leave_out_blocks_of_short_vectors(spark):
+    queries, candidates = limited(_vectors(spark, 300, 1), _vectors(spark, 3200, 2), 5, block=32)
+    assert worth_comparing(queries, candidates).count() < 10 * 100 / 4  # of 10 parts and 100 blocks
+
+
 def test_orders_merge_restores_table_and_is_idempotent(spark, sf_mid):
     lake = Lakehouse(spark)
     merged = upsert.run_orders_upsert(spark, sf_mid, lake)
