@@ -44,6 +44,8 @@ def sessionize(events: DataFrame, user: str = "user_id", ts: str = "event_time",
     columns = events.columns
     e = (events.withColumn("__us", F.unix_micros(F.col(ts)))
          .withColumn("__b", F.floor(F.col("__us") / F.lit(bucket_seconds * 1_000_000)).cast("long"))
+         # The join below drops such rows anyway; dropped here, both of its sides read the same shuffle.
+         .filter(F.col(user).isNotNull() & F.col("__b").isNotNull())
          .repartition(user, "__b"))
     if dedupe_key is not None:
         e = keep_greatest(e, [user, "__b", dedupe_key])

@@ -97,3 +97,15 @@ def test_slicing_does_not_change_sessions(spark, bucket_seconds):
     sliced = sessionize(events, bucket_seconds=bucket_seconds).select("event_id", "session_number", "session_start")
     assert single.exceptAll(sliced).count() == 0 and sliced.exceptAll(single).count() == 0
     assert single.filter("event_id like 'hot-%'").select("session_number").distinct().count() > 1
+
+
+def test_events_are_shuffled_once_for_their_sessions(spark, sf_small, capsys):
+    sessions = cs.silver_clickstream(spark.read.parquet(f"{sf_small}/clickstream.parquet"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else reuse shows only after a run
+    try:
+        sessions.explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    plan = capsys.readouterr().out
+    assert plan.count("REPARTITION_BY_COL") - plan.count("ReusedExchange") <= 1 and plan.count("FileScan") == 1

@@ -23,3 +23,10 @@ def test_swap_replaces_rows_made_from_the_table_itself(spark, scratch_dir):
     assert lake.swap(spark.range(2).selectExpr("id", "'x' AS name"), "bronze", "numbers").columns == ["id", "name"]
     lake.write(spark.range(1), "bronze", "numbers")
     assert lake.read("bronze", "numbers").count() == 1
+
+
+def test_layer_tables_are_stored_compactly(spark, scratch_dir):
+    lake = Lakehouse(spark, scratch_dir, prefix=f"small_{uuid.uuid4().hex}_")
+    stored = lake.write_and_read(spark.range(3), "silver", "numbers").inputFiles()
+    stored += lake.swap(spark.range(4), "silver", "numbers").inputFiles()
+    assert stored and all(".zstd." in file for file in stored)
