@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from emporia.functions import normalize_event_type, parse_event_time
 from emporia.operators.sessionize import DEFAULT_GAP_SECONDS, sessionize
 from emporia.session import use_utc
+from emporia.sources.tables import COMPRESSION
 from emporia.streaming.events import CLICK_SCHEMA, read_arrivals
 
 EVENT = "event_id string, user_id string, event_type string, event_time timestamp"
@@ -69,10 +70,10 @@ class LateSessions:
         micros = F.unix_micros("event_time")
         events = (raw.withColumn("event_time", parse_event_time(F.col("timestamp"))).filter("event_time IS NOT NULL")
                   .withColumn("event_type", normalize_event_type(F.col("event_type"))).select("event_id", "user_id", "event_type", "event_time"))
-        events.write.parquet(f"{folder}/arrived")
+        events.write.parquet(f"{folder}/arrived", compression=COMPRESSION)
         arrived = self.spark.read.schema(EVENT).parquet(f"{folder}/arrived")
         too_late = F.lit(False) if latest is None else micros < latest - self.allowed
-        arrived.filter(too_late).write.parquet(f"{folder}/late")
+        arrived.filter(too_late).write.parquet(f"{folder}/late", compression=COMPRESSION)
 
         times = [latest, until, arrived.agg(F.max(micros)).first()[0]]
         latest = max((t for t in times if t is not None), default=None)
@@ -83,9 +84,9 @@ class LateSessions:
             F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("events"),
             F.max(F.col("event_type") == "purchase").alias("has_purchase"))
             .filter(F.unix_micros("session_end") + self.gap < F.lit(None if latest is None else latest - self.allowed)))
-        closed.write.parquet(f"{folder}/sessions")
+        closed.write.parquet(f"{folder}/sessions", compression=COMPRESSION)
         done = self.spark.read.schema(SESSION).parquet(f"{folder}/sessions").select("user_id", "session_start")
-        drawn.join(done, ["user_id", "session_start"], "left_anti").select("event_id", "user_id", "event_type", "event_time").write.parquet(f"{folder}/open")
+        drawn.join(done, ["user_id", "session_start"], "left_anti").select("event_id", "user_id", "event_type", "event_time").write.parquet(f"{folder}/open", compression=COMPRESSION)
         self._commit(len(log) + 1, batch, latest, folder)
 
     def run(self, source_dir: str, files_per_trigger: int | None = 1, end_of_input: bool = False) -> DataFrame:
