@@ -2,7 +2,9 @@
 
 A round adds its rows to the bronze tables and rebuilds only what they touch: the
 orders, persons, products, sellers, places and users whose rows could change.  All
-other rows are carried over as stored.  The result of every round equals a full build
+other rows are carried over as stored.  A round that brings a large share of all rows
+touches nearly everything; it rebuilds the tables whole, since telling touched rows from
+others would shuffle more than that.  The result of every round equals a full build
 from all rows received so far, whatever the order in which rows arrive.
 
 New silver and gold tables are written beside the current ones.  Once the mart is
@@ -27,7 +29,7 @@ from emporia.plans import gold, silver
 from emporia.plans.clickstream import clickstream_quarantine, fact_customer_activity, silver_clickstream
 from emporia.session import use_utc
 from emporia.sources.bronze import CLICKSTREAM_TABLE, LOAD_TIME_COLUMN, REVIEWS_TABLE, stamp_ingested_at
-from emporia.sources.tables import Lakehouse
+from emporia.sources.tables import COMPRESSION, Lakehouse
 
 ROUND = "_round"
 #: The bronze table of every source table.
@@ -41,6 +43,8 @@ BRONZE_TABLES = {
 LEDGER = "number int, round string, tables map<string,string>"
 #: So many tables are written at once.
 PARALLEL = 4
+#: A round with at least this share of all rows received rebuilds the tables whole.
+WHOLE_FROM = 0.2
 
 
 def among(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -85,6 +89,7 @@ class Round:
     def __init__(self, lake: Lakehouse, ledger: Ledger, name: str):
         self.lake, self.name, self.known = lake, name, ledger.names()
         self.before, self.after = ledger.tables(), {}
+        self.whole = not self.before
         self.schemas: dict[str, StructType] = {}
 
     def land(self, source: str, rows: DataFrame) -> None:
@@ -94,16 +99,25 @@ class Round:
         self.schemas[source] = StructType([*rows.schema.fields]).add(ROUND, StringType())
         path = self.lake.path("bronze", table)
         (rows.withColumn(ROUND, F.lit(self.name)).write.partitionBy(ROUND).mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").parquet(path))
+         .option("partitionOverwriteMode", "dynamic").parquet(path, compression=COMPRESSION))
         name = self.lake.table("bronze", table)
         if not self.lake.exists("bronze", table):
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schemas[source])
             self.lake.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({ROUND}) LOCATION '{path}'")
         self.lake.spark.catalog.recoverPartitions(name)
 
-    def _bronze(self, source: str, rounds: list[str]) -> DataFrame:
+    def measure(self) -> None:
+        """Decide by the share of new rows, once all are stored, whether this round rebuilds the tables whole."""
+        rows = reduce(DataFrame.union, [self._stored(source, [*self.known, self.name]).select(ROUND) for source in self.schemas])
+        share = rows.agg(F.avg((F.col(ROUND) == self.name).cast("int"))).first()[0]
+        self.whole = not self.before or (share or 0) >= WHOLE_FROM
+
+    def _stored(self, source: str, rounds: list[str]) -> DataFrame:
         stored = self.lake.spark.read.schema(self.schemas[source]).parquet(self.lake.path("bronze", BRONZE_TABLES[source]))
-        return stored.filter(F.col(ROUND).isin(rounds)).drop(ROUND, LOAD_TIME_COLUMN)
+        return stored.filter(F.col(ROUND).isin(rounds))
+
+    def _bronze(self, source: str, rounds: list[str]) -> DataFrame:
+        return self._stored(source, rounds).drop(ROUND, LOAD_TIME_COLUMN)
 
     def all(self, source: str) -> DataFrame:
         return self._bronze(source, [*self.known, self.name])
@@ -118,8 +132,8 @@ class Round:
         return self.lake.spark.read.parquet(self.after[table])
 
     def touched(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """The rows with one of ``keys``; in the first round all, since nothing is carried over then."""
-        return among(rows, keys) if self.before else rows
+        """The rows with one of ``keys``; all when the tables are rebuilt whole, since nothing is carried over then."""
+        return rows if self.whole else among(rows, keys)
 
     def put(self, table: str, rows: DataFrame, touched: DataFrame | None = None, known: str = "true") -> None:
         """Write a table anew: ``rows`` for the ``touched`` keys, all others as before.
@@ -127,12 +141,14 @@ class Round:
         ``known`` tells rows from the unknown member, which a dimension has from its first round on.
         """
         old = self.old(table)
-        if old is not None and touched is not None:
+        if old is not None and touched is not None and not self.whole:
             rows = among(old, touched, "left_anti").unionByName(rows.filter(known))
         self.after[table] = self.lake.version(rows, *table.split("."))
 
     def keep(self, name: str, keys: DataFrame) -> DataFrame:
-        """Store a set of touched keys that several tables need."""
+        """Store a set of touched keys that several tables need; none does when they are rebuilt whole."""
+        if self.whole:
+            return keys
         return self.lake.spark.read.schema(keys.schema).parquet(self.lake.version(keys, "staging", f"touched_{name}"))
 
 
@@ -261,6 +277,7 @@ def refresh(spark: SparkSession, landed: dict[str, DataFrame], name: str, lake:
         r = Round(lake, ledger, name)
         lake.ensure_layer("bronze")
         at_once(*[lambda s=source: r.land(s, landed[s]) for source in BRONZE_TABLES])
+        r.measure()
         orders = r.keep("orders", any_of(r.new("shop_orders").select("order_id"), r.new("order_lines").select("order_id")))
         users = r.keep("users", r.new("clickstream").select("user_id").distinct())
         prefixes = r.keep("prefixes", r.new("geo_points").select("geolocation_zip_code_prefix").distinct())

@@ -64,3 +64,24 @@ def test_rounds_end_like_a_full_build(spark, sf_small, scratch_dir, monkeypatch)
             except AssertionError as differs:
                 raise AssertionError(name) from differs
     assert lake.read("bronze", "bronze_clickstream_json").count() == read_source(spark, sf_small, "clickstream").count()
+
+
+def test_large_rounds_rebuild_what_small_ones_carry_over(spark, sf_small, scratch_dir, monkeypatch):
+    parts, lakes = dealt(spark, sf_small, 2), {}
+
+    def refreshed(name):
+        lakes[name] = Lakehouse(spark, f"{scratch_dir}/{name}", prefix=f"{name}_{uuid.uuid4().hex[:8]}_")
+        for k, landed in enumerate(parts):
+            refresh.refresh(spark, landed, f"round {k}", lakes[name])
+
+    with monkeypatch.context() as small:
+        small.setattr(refresh, "WHOLE_FROM", 2)
+        refreshed("carried")
+
+    def join(*_):
+        raise AssertionError("a large round was joined with the touched keys")
+    monkeypatch.setattr(refresh, "among", join)
+    refreshed("rebuilt")
+    for layer, names in (("silver", silver.SILVER_TABLES), ("gold", gold.GOLD_TABLES)):
+        for name in names:
+            same(lakes["carried"].read(layer, name), lakes["rebuilt"].read(layer, name))
